@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from downfield.operators import quality
 from downfield.plans import gold, silver
+from downfield.session import prepare
 
 # Raw datasets of the feed.
 RAW_DATASETS = ["pbp", "schedules", "players", "teams", "participation", "nextgen_stats", "pfr_advstats"]
@@ -40,7 +41,10 @@ def read_with_positions(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table plus hidden ``_src_file``/``_src_row`` file positions.
 
     The positions tell exact copies apart when copies of a key are ranked.
+    The session gets the settings the football plans need (see
+    :func:`downfield.session.prepare`).
     """
+    prepare(spark)
     df = spark.read.parquet(path)
     return df.select(
         "*",

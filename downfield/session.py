@@ -36,6 +36,25 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Settings the jobs rely on, applied to the caller's session. The play table
+# has a wide typed projection over a ranked snapshot; Catalyst's constraint
+# propagation grows exponentially on such plans and stalls planning, so it is
+# turned off (filters are still pushed down by the other optimizer rules).
+JOB_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply :data:`JOB_SETTINGS` to ``spark`` and return it."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/downfield/{name}-{uuid.uuid4().hex[:12]}"
@@ -53,5 +72,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from downfield.session import prepare
 from downfield.sources.store import path_exists
 
 LINEAGE = ["source_file", "ingested_at", "_rescued_data"]
@@ -219,6 +220,7 @@ def read_bronze(spark: SparkSession, table: BronzeTable, positions: bool = False
     ``positions`` adds hidden ``_src_file``/``_src_row`` (bronze file and row
     index), which tell exact copies apart when copies are ranked.
     """
+    prepare(spark)
     schema = stored_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"bronze table {table.name} has no data yet")
