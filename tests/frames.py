@@ -18,22 +18,22 @@ def duckdb_views(folder: str, names: list[str]) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
+    if hasattr(value, "item") and not hasattr(value, "isoformat"):
+        value = value.item()
+    try:
+        if pd.isna(value):
             return None
-        return round(value, 6)
+    except (TypeError, ValueError):
+        pass
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, (int, float)):
+        return round(float(value), 6)
     if hasattr(value, "isoformat"):
         text = str(value)[:19]
         return text[:10] if text.endswith(" 00:00:00") else text
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(value, "item"):
-        return _norm(value.item())
     return value
 
 
