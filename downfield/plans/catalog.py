@@ -61,9 +61,12 @@ class FootballTables:
     gold tables to the listed seasons (``None`` keeps all).
     """
 
-    def __init__(self, source: Callable[[str], DataFrame], seasons: list[int] | None = None):
+    def __init__(
+        self, source: Callable[[str], DataFrame], seasons: list[int] | None = None, materialize: bool = True
+    ):
         self._source = source
         self.seasons = seasons
+        self.materialize = materialize
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -92,9 +95,20 @@ class FootballTables:
     # -- clean tables --------------------------------------------------------
 
     def _classified(self, name: str, dataset: str, spec: quality.CurationSpec) -> DataFrame:
+        """The ranked, classified newest snapshot of one table, built once.
+
+        Every clean, quarantine and gold table of a dataset reads this one
+        classification. With ``materialize`` it is checkpointed on first use
+        (to the session's reliable checkpoint folder), so a plan that reaches
+        it through several branches (a report needs plays via the fact, the
+        franchise dimension and the team totals) ranks the snapshot once.
+        """
         key = f"__classified_{name}"
         if key not in self._tables:
-            self._tables[key] = quality.classify(self.raw(dataset), spec)
+            classified = quality.classify(self.raw(dataset), spec)
+            if self.materialize:
+                classified = classified.checkpoint(eager=True)
+            self._tables[key] = classified
         return self._tables[key]
 
     def _spec_and_dataset(self, kind: str) -> tuple[quality.CurationSpec, str]:
@@ -114,7 +128,8 @@ class FootballTables:
         """
         spec, dataset = self._spec_and_dataset(kind)
         key = f"__classified_{kind}"
-        self._tables[key] = self._classified(kind, dataset, spec).checkpoint(eager=True)
+        if key not in self._tables or not self.materialize:
+            self._tables[key] = quality.classify(self.raw(dataset), spec).checkpoint(eager=True)
 
     def _plays_spec(self) -> quality.CurationSpec:
         return silver.plays_spec(self["silver_teams"])

@@ -39,10 +39,12 @@ def variant_tables(dataset: str, tables: dict[str, BronzeTable]) -> dict[str, Br
     return {t: tables[f"{prefix}_{t}"] for t in VARIANT_COLUMNS[dataset]}
 
 
-def ingest(spark: SparkSession, tables: dict[str, BronzeTable], names: list[str] | None = None) -> None:
-    """Run each named bronze stream until no unread file is left."""
-    for name in names or list(tables):
-        run_bronze(spark, tables[name])
+def ingest(spark: SparkSession, tables: dict[str, BronzeTable], names: list[str] | None = None) -> dict[str, int]:
+    """Run each named bronze stream until no unread file is left.
+
+    Returns, per table, the number of files appended by this run.
+    """
+    return {name: run_bronze(spark, tables[name]) for name in names or list(tables)}
 
 
 def read(spark: SparkSession, table: BronzeTable) -> DataFrame:

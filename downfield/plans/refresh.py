@@ -23,31 +23,89 @@ REFRESH_DATASETS = ["pbp", "schedules", "players", "teams"]
 # Clean tables whose classification feeds two outputs.
 _CLASSIFIED = {"silver_teams": "teams", "silver_players": "players", "silver_plays": "plays", "silver_games": "games"}
 
+# What each published table is built from: raw datasets (through bronze) and
+# other tables. A table is rebuilt when anything upstream changed.
+UPSTREAM = {
+    "silver_teams": ["teams"],
+    "teams_quarantine": ["teams"],
+    "silver_players": ["players"],
+    "players_quarantine": ["players"],
+    "silver_plays": ["pbp", "silver_teams"],
+    "plays_quarantine": ["pbp", "silver_teams"],
+    "play_warnings": ["silver_plays"],
+    "silver_games": ["schedules", "silver_teams"],
+    "games_quarantine": ["schedules", "silver_teams"],
+    "game_warnings": ["silver_games"],
+    "dim_team": ["silver_teams", "silver_plays"],
+    "dim_player": ["silver_players"],
+    "dim_game": ["silver_games"],
+    "fact_play": ["silver_plays"],
+    "agg_player_game": ["fact_play", "dim_player", "dim_team"],
+    "agg_team_game": ["fact_play", "dim_game", "dim_team"],
+    "agg_player_season": ["agg_player_game", "dim_player", "dim_team"],
+    "agg_team_season": ["agg_team_game", "dim_team"],
+    "agg_qb_season": ["agg_player_season"],
+    "agg_rb_season": ["agg_player_season"],
+    "agg_wr_te_season": ["agg_player_season"],
+}
 
-def rebuild(spark: SparkSession, tables: FootballTables, store: TableStore) -> list[tuple[str, int]]:
-    """Write every refresh table in order; returns (table_name, rows)."""
+WARNING_TABLES = ["play_warnings", "game_warnings"]
+
+
+def stale_tables(changed: set[str], published: set[str]) -> set[str]:
+    """Tables to rebuild: those downstream of a changed dataset or never published."""
+    stale: set[str] = set()
+    for name in [*REFRESH_ORDER, *WARNING_TABLES]:
+        if name not in published or any(u in changed or u in stale for u in UPSTREAM[name]):
+            stale.add(name)
+    return stale
+
+
+def rebuild(
+    spark: SparkSession, tables: FootballTables, store: TableStore, stale: set[str] | None = None
+) -> list[tuple[str, int]]:
+    """Write every stale refresh table in order; returns (table_name, rows) for all.
+
+    ``stale`` names the tables to rebuild (default: all). Every other table
+    keeps its published version, which later tables read, so the result
+    equals a rebuild from scratch.
+    """
+    published = store.published()
     counts = []
-    for name in REFRESH_ORDER:
+    for name in [*REFRESH_ORDER, *WARNING_TABLES]:
+        if stale is not None and name not in stale:
+            path, rows = published[name]
+            tables.put(name, spark.read.parquet(path))
+            if name in REFRESH_ORDER:
+                counts.append((name, rows if rows is not None else tables[name].count()))
+            continue
         if name in _CLASSIFIED:
             # Classify once: the clean table and its quarantine both read this copy.
             tables.checkpoint_classification(_CLASSIFIED[name])
-        written = store.write(name, tables[name])
-        tables.put(name, written)
-        counts.append((name, written.count()))
-    for name in ("play_warnings", "game_warnings"):
         tables.put(name, store.write(name, tables[name]))
+        if name in REFRESH_ORDER:
+            counts.append((name, store.last_rows))
     return counts
 
 
 def refresh_from_landing(
     spark: SparkSession, landing: str, warehouse: str, seasons: list[int] | None = None
 ) -> DataFrame:
-    """Append unread landed files to bronze, then rebuild every table."""
+    """Append unread landed files to bronze, then rebuild the tables they affect.
+
+    Tables downstream of a dataset that received new files are rebuilt;
+    the rest keep their published version. A season scope other than all
+    rebuilds everything, since published tables may cover other seasons.
+    """
     bronze = ingest.bronze_tables(landing, warehouse)
-    ingest.ingest(spark, bronze, REFRESH_DATASETS)
+    appended = ingest.ingest(spark, bronze, REFRESH_DATASETS)
     tables = FootballTables(ingest.bronze_source(spark, bronze), seasons)
     store = TableStore(spark, f"{warehouse}/tables")
-    counts = rebuild(spark, tables, store)
+    stale = None
+    if seasons is None:
+        changed = {name for name, files in appended.items() if files}
+        stale = stale_tables(changed, set(store.published()))
+    counts = rebuild(spark, tables, store, stale)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -16,13 +16,16 @@ def shared_dir(spark: SparkSession) -> str:
     leaves it unset gets a fresh private folder, registered as the session's
     checkpoint directory so later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     try:
         current = spark.sparkContext.getCheckpointDir()
     except Exception:
         current = None
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not current:
+            # DataFrame.checkpoint() writes to the context's folder: keep them the same.
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     master = spark.conf.get("spark.master", "")
@@ -48,10 +51,11 @@ JOB_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_SETTINGS` to ``spark`` and return it."""
+    """Apply :data:`JOB_SETTINGS` and the shared checkpoint folder; return ``spark``."""
     for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    shared_dir(spark)
     return spark
 
 

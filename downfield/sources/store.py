@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,27 +34,42 @@ class TableStore:
         return f"{self.root}/_catalog"
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, publish it, and return its read-back."""
+        """Write ``df`` as a new version of ``name``, publish it, and return its read-back.
+
+        The row count is observed while writing (no second pass) and kept in
+        the catalog; :attr:`last_rows` holds it after the call.
+        """
         version = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
-        writer = df.write.mode("errorifexists")
+        counted = Observation(f"rows_{name}_{version}")
+        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        rows = int(counted.get.get("rows", 0) or 0)
         entry = self.spark.createDataFrame(
-            [(name, version, path, datetime.now(timezone.utc).replace(tzinfo=None))],
-            "table_name string, version string, path string, written_at timestamp",
+            [(name, version, path, datetime.now(timezone.utc).replace(tzinfo=None), rows)],
+            "table_name string, version string, path string, written_at timestamp, rows bigint",
         )
         entry.coalesce(1).write.mode("append").parquet(self.catalog_path)
+        self.last_rows = rows
         return self.spark.read.parquet(path)
 
-    def current_paths(self) -> dict[str, str]:
-        """Table name -> path of its newest published version."""
+    def published(self) -> dict[str, tuple[str, int | None]]:
+        """Table name -> (path, rows) of its newest published version."""
         if not path_exists(self.spark, self.catalog_path):
             return {}
-        cat = self.spark.read.parquet(self.catalog_path)
-        newest = cat.groupBy("table_name").agg(F.max(F.struct("written_at", "version", "path")).alias("v"))
-        return {r["table_name"]: r["v"]["path"] for r in newest.collect()}
+        cat = self.spark.read.option("mergeSchema", "true").parquet(self.catalog_path)
+        if "rows" not in cat.columns:
+            cat = cat.withColumn("rows", F.lit(None).cast("bigint"))
+        newest = cat.groupBy("table_name").agg(
+            F.max(F.struct("written_at", "version", "path", "rows")).alias("v")
+        )
+        return {r["table_name"]: (r["v"]["path"], r["v"]["rows"]) for r in newest.collect()}
+
+    def current_paths(self) -> dict[str, str]:
+        """Table name -> path of its newest published version."""
+        return {name: path for name, (path, _) in self.published().items()}
 
     def read(self, name: str) -> DataFrame:
         paths = self.current_paths()

@@ -180,15 +180,17 @@ def run_bronze(
     table: BronzeTable,
     max_files_per_batch: int | None = None,
     after_batch: Callable[[int], None] | None = None,
-) -> None:
+) -> int:
     """Append every unread landed file to the bronze table, then stop.
 
-    ``after_batch(batch_id)`` is called once a batch's output is written and
-    before the stream commits it (a hook for metrics or alerts). A source
-    folder that does not exist yet has nothing to read.
+    Returns the number of files appended by this run (0 when nothing was
+    new). ``after_batch(batch_id)`` is called once a batch's output is
+    written and before the stream commits it (a hook for metrics or alerts).
+    A source folder that does not exist yet has nothing to read.
     """
     if not path_exists(spark, table.source):
-        return
+        return 0
+    appended = [0]
     reader = (
         spark.readStream.format("binaryFile")
         .schema(FILE_LISTING)
@@ -202,6 +204,7 @@ def run_bronze(
     def handle(batch: DataFrame, batch_id: int) -> None:
         paths = [r["path"] for r in batch.collect()]
         process_batch(spark, table, paths, batch_id)
+        appended[0] += len(paths)
         if after_batch:
             after_batch(batch_id)
 
@@ -212,6 +215,7 @@ def run_bronze(
         .start()
     )
     query.awaitTermination()
+    return appended[0]
 
 
 def read_bronze(spark: SparkSession, table: BronzeTable, positions: bool = False) -> DataFrame:
