@@ -85,6 +85,16 @@ class FootballTables:
             self._tables[name] = build()
         return self._tables[name]
 
+    def materialize_tables(self, names: list[str]) -> None:
+        """Compute the named tables once and cut their lineage.
+
+        Each is checkpointed to the session's reliable checkpoint folder, in
+        the order given, so tables built afterwards (and every branch of a
+        multi-report plan) read the stored copy instead of recomputing it.
+        """
+        for name in names:
+            self._tables[name] = self[name].checkpoint(eager=True)
+
     def put(self, name: str, df: DataFrame) -> None:
         """Replace a table, for example by its materialized copy."""
         self._tables[name] = df

@@ -220,6 +220,10 @@ REPORT_COLUMNS = {
 }
 
 
+# Gold tables the reports read, built once before a multi-report run.
+REPORT_INPUTS = ["dim_team", "agg_team_season", "agg_player_season"]
+
+
 def season_report(
     spark: SparkSession, root: str, name: str, season: int = CURRENT_SEASON,
     cutoff: float | None = None, logo_dir: str | None = None,
@@ -280,8 +284,13 @@ def weekly_charts(
     spark: SparkSession, root: str, season: int = CURRENT_SEASON,
     cutoffs: dict[str, float] | None = None, logo_dir: str | None = None,
 ) -> DataFrame:
-    """All nine reports for one regular season with the subtitle's latest week."""
+    """All nine reports for one regular season with the subtitle's latest week.
+
+    The gold tables the reports read are built first, once; the four team
+    reports then share one read of the stored team season table.
+    """
     t = tables(spark, root)
+    t.materialize_tables(REPORT_INPUTS)
     points = reports.all_reports(t, [season], cutoffs, logo_dir)
     week = reports.latest_completed_week(t["dim_game"], season).collect()[0]["week"]
     out = points.drop("season").withColumn("through_week", F.lit(week).cast("int")).checkpoint(eager=True)
@@ -292,6 +301,7 @@ def weekly_charts(
 def report_history(spark: SparkSession, root: str) -> DataFrame:
     """All nine reports for every season with regular-season team data."""
     t = tables(spark, root)
+    t.materialize_tables(REPORT_INPUTS)
     points = reports.all_reports(t, None)
     return points.select("report", "season", "label_id", "label", "logo", "volume", "x", "y", "quadrant", "draw_order")
 
