@@ -1,4 +1,4 @@
-"""Joins against small reference tables.
+"""Joins against small lookup tables.
 
 A lookup is broadcast only after its size has been checked; beyond the limit
 the join is left to Spark's shuffle strategies, so a lookup that grows with

@@ -10,9 +10,10 @@ to one task; one key holding a third of the data (all NULL keys, say) would
 stall the job. Instead every row is hashed into one of ``buckets`` sub-groups
 of its key. The window runs over (key, bucket), so a hot key is spread over
 ``buckets`` tasks. A narrow aggregate counts the rows per (key, bucket); a
-running sum over those counts gives each bucket's offset, which is joined back
-and added to the local position. The wide rows are shuffled once, exactly as
-a plain window would; the extra work is over counts only.
+running sum over those counts gives each bucket's offset. Only keys spread
+over several buckets have nonzero offsets; those are joined back and added to
+the local position. The wide rows are shuffled once, exactly as a plain
+window would; the extra work is over counts only.
 
 The global order is (bucket, content hash, second content hash, tiebreak).
 Exact copies with different positions land in different buckets; without a
@@ -25,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from downfield.operators.lookups import broadcast_if_small
+
 DEFAULT_BUCKETS = 16
 
 
@@ -64,15 +67,22 @@ def rank_copies(
     local = staged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     )
-    counts = local.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    counts = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.partitionBy(*keys).orderBy("__b").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.withColumn(
-        "__offset", F.coalesce(F.sum("__n").over(running), F.lit(0))
-    ).drop("__n")
-    ranked = _null_safe_join(local, offsets, group)
-    return ranked.withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+    # Only buckets after the first of a key that spans several have a nonzero
+    # offset; all other rows keep their local number. Those few offsets are
+    # joined back (broadcast once proven small), so the wide rows are not
+    # shuffled a second time.
+    offsets = (
+        counts.withColumn("__offset", F.sum("__n").over(running))
+        .filter(F.col("__offset") > 0)
+        .drop("__n")
+    )
+    ranked = _null_safe_join(local, broadcast_if_small(offsets), group)
+    position = F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")
+    return ranked.withColumn(rank_col, position.cast("int")).drop(
         "__b", "__h1", "__h2", "__local", "__offset"
     )
 
