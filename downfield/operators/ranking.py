@@ -1,9 +1,10 @@
 """Numbering the copies of a key, robust to hot keys.
 
 Each row gets ``key_rank``: its position among the rows sharing its key
-(NULLs alike), 1 for the winner. The order is deterministic and depends only
-on row contents (plus an optional position tiebreak), so a clean table and its
-quarantine computed separately always agree on the winner.
+(NULLs alike), 1 for the winner. The order is deterministic: by the rows'
+stored positions (file and row index) when given, else by hashes of their
+contents, so a clean table and its quarantine computed separately always
+agree on the winner.
 
 A plain ``row_number()`` over ``partitionBy(keys)`` sends every copy of a key
 to one task; one key holding a third of the data (all NULL keys, say) would
@@ -15,10 +16,9 @@ over several buckets have nonzero offsets; those are joined back and added to
 the local position. The wide rows are shuffled once, exactly as a plain
 window would; the extra work is over counts only.
 
-The global order is (bucket, content hash, second content hash, tiebreak).
-Exact copies with different positions land in different buckets; without a
-position tiebreak they are indistinguishable and any order among them gives
-the same output.
+The global order is (bucket, position) or (bucket, content hash, second
+content hash). Without positions, exact copies are indistinguishable and any
+order among them gives the same output.
 """
 
 from __future__ import annotations
@@ -52,18 +52,27 @@ def rank_copies(
 ) -> DataFrame:
     """``df`` plus ``rank_col``: 1..n over the rows of each key.
 
-    ``content`` lists the columns whose values order the copies (default: all
-    columns except ``tiebreak``); ``tiebreak`` optionally names columns that
-    tell exact copies apart, such as a file position.
+    ``tiebreak`` optionally names columns that identify each row, such as a
+    file position; they then order the copies. Otherwise ``content`` (default:
+    all columns) is hashed to order them.
     """
     tiebreak = list(tiebreak or [])
-    content = list(content or [c for c in df.columns if c not in tiebreak])
-    h1 = F.xxhash64(*[F.col(c) for c in content])
-    h2 = F.hash(*[F.col(c) for c in content])
-    spread: Column = F.pmod(F.xxhash64(F.lit("bucket"), *[F.col(c) for c in content + tiebreak]), F.lit(buckets))
-    staged = df.withColumns({"__b": spread.cast("int"), "__h1": h1, "__h2": h2})
+    if tiebreak:
+        # Positions identify every row, so they alone order the copies and
+        # spread them over buckets; no need to hash every column.
+        spread: Column = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets))
+        staged = df.withColumn("__b", spread.cast("int"))
+        order = [F.col(c) for c in tiebreak]
+    else:
+        content = list(content or df.columns)
+        spread = F.pmod(F.xxhash64(F.lit("bucket"), *[F.col(c) for c in content]), F.lit(buckets))
+        staged = df.withColumns({
+            "__b": spread.cast("int"),
+            "__h1": F.xxhash64(*[F.col(c) for c in content]),
+            "__h2": F.hash(*[F.col(c) for c in content]),
+        })
+        order = [F.col("__h1"), F.col("__h2")]
     group = [*keys, "__b"]
-    order = [F.col("__h1"), F.col("__h2"), *[F.col(c) for c in tiebreak]]
     local = staged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     )
