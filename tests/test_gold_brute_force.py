@@ -154,13 +154,59 @@ FROM summed s LEFT JOIN team_targets t ON t.game_id = s.game_id AND t.team_id =
 """
 
 
+PLAYER_SEASON = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY season, season_type, player_id
+        ORDER BY week DESC NULLS LAST, game_id DESC NULLS LAST, team_id DESC NULLS LAST) AS n
+    FROM player_game
+), last_team AS (SELECT season, season_type, player_id, team_id FROM ranked WHERE n = 1),
+totals AS (
+    SELECT season, season_type, player_id, count(DISTINCT game_id) AS games,
+           sum(attempts) AS attempts, sum(completions) AS completions,
+           sum(rushing_yards) AS rushing_yards, sum(carries) AS carries, sum(targets) AS targets,
+           sum(team_targets) AS team_targets, sum(receiving_yards) AS receiving_yards
+    FROM player_game GROUP BY ALL
+)
+SELECT t.season, t.season_type, t.player_id, t.games, l.team_id, t.attempts, t.completions,
+       t.carries, t.targets, t.team_targets,
+       t.completions / nullif(t.attempts, 0) AS completion_pct,
+       t.rushing_yards / nullif(t.carries, 0) AS yards_per_carry,
+       t.targets / nullif(t.team_targets, 0) AS target_share,
+       t.rushing_yards + t.receiving_yards AS scrimmage_yards
+FROM totals t JOIN last_team l
+  ON t.season = l.season AND t.season_type = l.season_type AND t.player_id IS NOT DISTINCT FROM l.player_id
+"""
+
+TEAM_EPA = """
+WITH kept AS (
+    SELECT s.team_id, d.team_abbr, d.team_logo_espn AS logo, s.games, s.off_epa_per_play, s.def_epa_per_play
+    FROM team_season s LEFT JOIN teams d ON d.team_id = s.team_id
+    WHERE s.season = 2026 AND s.season_type = 'REG'
+      AND s.off_epa_per_play IS NOT NULL AND NOT isnan(s.off_epa_per_play)
+      AND s.def_epa_per_play IS NOT NULL AND NOT isnan(s.def_epa_per_play)
+), means AS (SELECT avg(off_epa_per_play) AS mx, avg(def_epa_per_play) AS my FROM kept)
+SELECT team_id, team_abbr, logo, games, off_epa_per_play, def_epa_per_play,
+       CASE WHEN def_epa_per_play <= my AND off_epa_per_play >= mx THEN 'Efficient on both sides'
+            WHEN def_epa_per_play <= my THEN 'Efficient defense only'
+            WHEN off_epa_per_play >= mx THEN 'Efficient offense only'
+            ELSE 'Inefficient on both sides' END AS quadrant
+FROM kept, means
+"""
+
+
 @pytest.fixture(scope="module")
 def built(spark, medium):
     tables = jobs.tables(spark, medium)
     folder = tempfile.mkdtemp(prefix="gold-brute-")
     tables["silver_plays"].write.parquet(f"{folder}/plays")
     tables["dim_game"].write.parquet(f"{folder}/games")
+    tables["agg_player_game"].write.parquet(f"{folder}/player_game")
+    tables["agg_team_season"].write.parquet(f"{folder}/team_season")
+    tables["dim_team"].write.parquet(f"{folder}/teams")
     con = duckdb.connect()
+    for name in ["player_game", "team_season", "teams"]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
     con.execute(f"CREATE VIEW plays AS SELECT * FROM read_parquet('{folder}/plays/*.parquet')")
     con.execute(f"CREATE VIEW games AS SELECT * FROM read_parquet('{folder}/games/*.parquet')")
     return tables, con
@@ -188,3 +234,15 @@ def test_agg_player_game(built):
     tables, con = built
     expected = con.execute(PLAYER_GAME).df()
     assert_same_rows(tables["agg_player_game"].select(*expected.columns), expected)
+
+
+def test_agg_player_season(built):
+    tables, con = built
+    expected = con.execute(PLAYER_SEASON).df()
+    assert_same_rows(tables["agg_player_season"].select(*expected.columns), expected)
+
+
+def test_team_epa_report(built, spark, medium):
+    _, con = built
+    expected = con.execute(TEAM_EPA).df()
+    assert_same_rows(jobs.team_epa(spark, medium), expected)
