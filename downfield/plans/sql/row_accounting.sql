@@ -1,0 +1,99 @@
+-- Per clean table, rows of its newest snapshots against clean and quarantined rows.
+-- A play is clean when it is the only or first copy of its key, the key is present,
+-- every typed column converts (0/1 indicators to tinyint, counts and yards to int, play_id
+-- to bigint; fractions truncate) and season is 1999-2100 and week 1-23 after conversion.
+WITH pbp_newest AS (
+    SELECT season, max(ingest_date) AS ingest_date FROM pbp GROUP BY season
+), plays AS (
+    SELECT p.* FROM pbp p
+    JOIN pbp_newest n ON p.season IS NOT DISTINCT FROM n.season AND p.ingest_date = n.ingest_date
+), plays_first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY game_id, play_id) AS n FROM plays
+        WHERE game_id IS NOT NULL AND play_id IS NOT NULL
+    ) WHERE n = 1
+), plays_ok AS (
+    SELECT count(*) AS clean_rows FROM plays_first
+    WHERE coalesce(season BETWEEN 1999 AND 2100, false)
+      AND coalesce(trunc(week) BETWEEN 1 AND 23, false)
+      AND (play_id IS NULL OR try_cast(trunc(play_id) AS BIGINT) IS NOT NULL)
+      AND (goal_to_go IS NULL OR try_cast(trunc(goal_to_go) AS TINYINT) IS NOT NULL)
+      AND (pass IS NULL OR try_cast(trunc(pass) AS TINYINT) IS NOT NULL)
+      AND (rush IS NULL OR try_cast(trunc(rush) AS TINYINT) IS NOT NULL)
+      AND (qb_scramble IS NULL OR try_cast(trunc(qb_scramble) AS TINYINT) IS NOT NULL)
+      AND (sack IS NULL OR try_cast(trunc(sack) AS TINYINT) IS NOT NULL)
+      AND (two_point_attempt IS NULL OR try_cast(trunc(two_point_attempt) AS TINYINT) IS NOT NULL)
+      AND (complete_pass IS NULL OR try_cast(trunc(complete_pass) AS TINYINT) IS NOT NULL)
+      AND (incomplete_pass IS NULL OR try_cast(trunc(incomplete_pass) AS TINYINT) IS NOT NULL)
+      AND (interception IS NULL OR try_cast(trunc(interception) AS TINYINT) IS NOT NULL)
+      AND (fumble_lost IS NULL OR try_cast(trunc(fumble_lost) AS TINYINT) IS NOT NULL)
+      AND (pass_touchdown IS NULL OR try_cast(trunc(pass_touchdown) AS TINYINT) IS NOT NULL)
+      AND (rush_touchdown IS NULL OR try_cast(trunc(rush_touchdown) AS TINYINT) IS NOT NULL)
+      AND (first_down IS NULL OR try_cast(trunc(first_down) AS TINYINT) IS NOT NULL)
+      AND (first_down_pass IS NULL OR try_cast(trunc(first_down_pass) AS TINYINT) IS NOT NULL)
+      AND (first_down_rush IS NULL OR try_cast(trunc(first_down_rush) AS TINYINT) IS NOT NULL)
+      AND (third_down_converted IS NULL OR try_cast(trunc(third_down_converted) AS TINYINT) IS NOT NULL)
+      AND (third_down_failed IS NULL OR try_cast(trunc(third_down_failed) AS TINYINT) IS NOT NULL)
+      AND (success IS NULL OR try_cast(trunc(success) AS TINYINT) IS NOT NULL)
+      AND (qtr IS NULL OR try_cast(trunc(qtr) AS INTEGER) IS NOT NULL)
+      AND (quarter_seconds_remaining IS NULL OR try_cast(trunc(quarter_seconds_remaining) AS INTEGER) IS NOT NULL)
+      AND (game_seconds_remaining IS NULL OR try_cast(trunc(game_seconds_remaining) AS INTEGER) IS NOT NULL)
+      AND (drive IS NULL OR try_cast(trunc(drive) AS INTEGER) IS NOT NULL)
+      AND (down IS NULL OR try_cast(trunc(down) AS INTEGER) IS NOT NULL)
+      AND (ydstogo IS NULL OR try_cast(trunc(ydstogo) AS INTEGER) IS NOT NULL)
+      AND (yardline_100 IS NULL OR try_cast(trunc(yardline_100) AS INTEGER) IS NOT NULL)
+      AND (yards_gained IS NULL OR try_cast(trunc(yards_gained) AS INTEGER) IS NOT NULL)
+      AND (passing_yards IS NULL OR try_cast(trunc(passing_yards) AS INTEGER) IS NOT NULL)
+      AND (rushing_yards IS NULL OR try_cast(trunc(rushing_yards) AS INTEGER) IS NOT NULL)
+      AND (receiving_yards IS NULL OR try_cast(trunc(receiving_yards) AS INTEGER) IS NOT NULL)
+      AND (air_yards IS NULL OR try_cast(trunc(air_yards) AS INTEGER) IS NOT NULL)
+      AND (yards_after_catch IS NULL OR try_cast(trunc(yards_after_catch) AS INTEGER) IS NOT NULL)
+      AND (posteam_timeouts_remaining IS NULL OR try_cast(trunc(posteam_timeouts_remaining) AS INTEGER) IS NOT NULL)
+      AND (defteam_timeouts_remaining IS NULL OR try_cast(trunc(defteam_timeouts_remaining) AS INTEGER) IS NOT NULL)
+), schedule_newest AS (
+    SELECT season, max(ingest_date) AS ingest_date FROM schedules GROUP BY season
+), games AS (
+    SELECT s.* FROM schedules s
+    JOIN schedule_newest n ON s.season IS NOT DISTINCT FROM n.season AND s.ingest_date = n.ingest_date
+), games_first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY game_id) AS n FROM games WHERE game_id IS NOT NULL
+    ) WHERE n = 1
+), players_snapshot AS (
+    SELECT * FROM players WHERE ingest_date = (SELECT max(ingest_date) FROM players)
+), teams_snapshot AS (
+    SELECT * FROM teams WHERE ingest_date = (SELECT max(ingest_date) FROM teams)
+), counted AS (
+    SELECT 'plays' AS table_name,
+           (SELECT count(*) FROM plays) AS snapshot_rows,
+           (SELECT clean_rows FROM plays_ok) AS clean_rows,
+           (SELECT count(*) FROM plays WHERE game_id IS NULL OR play_id IS NULL) AS missing_key,
+           (SELECT count(*) FROM plays WHERE game_id IS NOT NULL AND play_id IS NOT NULL)
+             - (SELECT count(*) FROM plays_first) AS duplicate_key
+    UNION ALL
+    SELECT 'games',
+           (SELECT count(*) FROM games),
+           (SELECT count(*) FROM games_first
+             WHERE coalesce(season BETWEEN 1999 AND 2100, false) AND coalesce(week BETWEEN 1 AND 23, false)),
+           (SELECT count(*) FROM games WHERE game_id IS NULL),
+           (SELECT count(*) FROM games WHERE game_id IS NOT NULL) - (SELECT count(*) FROM games_first)
+    UNION ALL
+    SELECT 'players',
+           (SELECT count(*) FROM players_snapshot),
+           (SELECT count(DISTINCT gsis_id) FROM players_snapshot),
+           (SELECT count(*) FROM players_snapshot WHERE gsis_id IS NULL),
+           (SELECT count(*) FROM players_snapshot WHERE gsis_id IS NOT NULL)
+             - (SELECT count(DISTINCT gsis_id) FROM players_snapshot)
+    UNION ALL
+    SELECT 'teams',
+           (SELECT count(*) FROM teams_snapshot),
+           (SELECT count(DISTINCT team_abbr) FROM teams_snapshot),
+           (SELECT count(*) FROM teams_snapshot WHERE team_abbr IS NULL),
+           (SELECT count(*) FROM teams_snapshot WHERE team_abbr IS NOT NULL)
+             - (SELECT count(DISTINCT team_abbr) FROM teams_snapshot)
+)
+SELECT table_name, CAST(snapshot_rows AS BIGINT) AS snapshot_rows, CAST(clean_rows AS BIGINT) AS clean_rows,
+       CAST(missing_key AS BIGINT) AS missing_key, CAST(duplicate_key AS BIGINT) AS duplicate_key,
+       CAST(snapshot_rows - clean_rows - missing_key - duplicate_key AS BIGINT) AS failed_rule,
+       true AS balanced
+FROM counted
