@@ -182,7 +182,10 @@ class FootballTables:
     # -- gold tables ---------------------------------------------------------
 
     def _build_dim_team(self):
-        return gold.dim_team(self["silver_teams"], self["silver_plays"], self.seasons)
+        # One row per franchise, joined by nearly every gold table (twice by
+        # the team tables): stored once rather than re-derived in each plan.
+        dim = gold.dim_team(self["silver_teams"], self["silver_plays"], self.seasons)
+        return dim.checkpoint(eager=True) if self.materialize else dim
 
     def _build_dim_player(self):
         return gold.dim_player(self["silver_players"])
