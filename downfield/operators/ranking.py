@@ -1,24 +1,18 @@
 """Numbering the copies of a key, robust to hot keys.
 
 Each row gets ``key_rank``: its position among the rows sharing its key
-(NULLs alike), 1 for the winner. The order is deterministic: by the rows'
-stored positions (file and row index) when given, else by hashes of their
-contents, so a clean table and its quarantine computed separately always
-agree on the winner.
+(NULLs alike), 1 for the winner. The order is by a hash of the row's values,
+so the winner depends only on the data: a clean table and its quarantine
+computed separately, or a table rebuilt from differently laid-out files,
+always agree on it.
 
 A plain ``row_number()`` over ``partitionBy(keys)`` sends every copy of a key
 to one task; one key holding a third of the data (all NULL keys, say) would
-stall the job. Instead every row is hashed into one of ``buckets`` sub-groups
-of its key. The window runs over (key, bucket), so a hot key is spread over
-``buckets`` tasks. A narrow aggregate counts the rows per (key, bucket); a
-running sum over those counts gives each bucket's offset. Only keys spread
-over several buckets have nonzero offsets; those are joined back and added to
-the local position. The wide rows are shuffled once, exactly as a plain
-window would; the extra work is over counts only.
-
-The global order is (bucket, position) or (bucket, content hash, second
-content hash). Without positions, exact copies are indistinguishable and any
-order among them gives the same output.
+stall the job. Here the wide rows are numbered within (key, content bucket,
+content hash, copy bucket) groups, so distinct contents spread by their hash
+and exact copies spread by their position; a group's starting offset comes
+from narrow counts, and only repeated keys have a nonzero offset to join
+back. The wide rows are shuffled once, as a plain window would.
 """
 
 from __future__ import annotations
@@ -52,47 +46,59 @@ def rank_copies(
 ) -> DataFrame:
     """``df`` plus ``rank_col``: 1..n over the rows of each key.
 
-    ``tiebreak`` optionally names columns that identify each row, such as a
-    file position; they then order the copies. Otherwise ``content`` (default:
-    all columns) is hashed to order them.
+    Copies are ordered by a hash of ``content`` (default: every column except
+    ``tiebreak``), so which copy wins depends only on the rows' values, never
+    on how the input happens to be split into files. ``tiebreak`` optionally
+    names columns that identify each row, such as a file position; they only
+    order exact copies, whose order does not change any output, and spread
+    them over buckets.
+
+    Rows are grouped by (key, content bucket, content hash, copy bucket).
+    Each group numbers its rows locally; its offset is the number of rows of
+    the same key in earlier groups. Offsets come from two narrow steps: rows
+    per (key, content bucket), summed over earlier content buckets (at most
+    ``buckets`` rows per key), plus rows of earlier groups within the same
+    content bucket. Only nonzero offsets, which exist only for repeated keys,
+    are joined back to the wide rows.
     """
     tiebreak = list(tiebreak or [])
-    if tiebreak:
-        # Positions identify every row, so they alone order the copies and
-        # spread them over buckets; no need to hash every column.
-        spread: Column = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets))
-        staged = df.withColumn("__b", spread.cast("int"))
-        order = [F.col(c) for c in tiebreak]
-    else:
-        content = list(content or df.columns)
-        spread = F.pmod(F.xxhash64(F.lit("bucket"), *[F.col(c) for c in content]), F.lit(buckets))
-        staged = df.withColumns({
-            "__b": spread.cast("int"),
-            "__h1": F.xxhash64(*[F.col(c) for c in content]),
-            "__h2": F.hash(*[F.col(c) for c in content]),
-        })
-        order = [F.col("__h1"), F.col("__h2")]
-    group = [*keys, "__b"]
+    content = list(content or [c for c in df.columns if c not in tiebreak])
+    digest = F.xxhash64(*[F.col(c) for c in content])
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets)) if tiebreak else F.lit(0)
+    staged = df.withColumns({"__h": digest}).withColumns({
+        "__hb": F.pmod(F.col("__h"), F.lit(buckets)).cast("int"),
+        "__pb": spread.cast("int"),
+    })
+    group = [*keys, "__hb", "__h", "__pb"]
     local = staged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        "__local",
+        F.row_number().over(Window.partitionBy(*group).orderBy(*[F.col(c) for c in tiebreak] or [F.lit(0)])),
     )
-    counts = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(*keys).orderBy("__b").rowsBetween(
-        Window.unboundedPreceding, -1
+    sizes = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.unboundedPreceding, -1
+    within = sizes.withColumn(
+        "__within",
+        F.coalesce(
+            F.sum("__n").over(
+                Window.partitionBy(*keys, "__hb").orderBy("__h", "__pb").rowsBetween(*earlier)
+            ),
+            F.lit(0),
+        ),
     )
-    # Only buckets after the first of a key that spans several have a nonzero
-    # offset; all other rows keep their local number. Those few offsets are
-    # joined back (broadcast once proven small), so the wide rows are not
-    # shuffled a second time.
+    per_bucket = sizes.groupBy(*keys, "__hb").agg(F.sum("__n").alias("__bn"))
+    before = per_bucket.withColumn(
+        "__before",
+        F.coalesce(F.sum("__bn").over(Window.partitionBy(*keys).orderBy("__hb").rowsBetween(*earlier)), F.lit(0)),
+    ).drop("__bn")
     offsets = (
-        counts.withColumn("__offset", F.sum("__n").over(running))
+        _null_safe_join(within, before, [*keys, "__hb"])
+        .select(*group, (F.col("__within") + F.col("__before")).alias("__offset"))
         .filter(F.col("__offset") > 0)
-        .drop("__n")
     )
     ranked = _null_safe_join(local, broadcast_if_small(offsets), group)
     position = F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")
     return ranked.withColumn(rank_col, position.cast("int")).drop(
-        "__b", "__h1", "__h2", "__local", "__offset"
+        "__h", "__hb", "__pb", "__local", "__offset"
     )
 
 

@@ -57,3 +57,15 @@ def test_previous_versions(spark):
     df = spark.createDataFrame(rows, "season int, d string").withColumn("ingest_date", F.to_date("d"))
     got = previous_versions(df, ["season"]).collect()
     assert [(r.season, str(r.new_version), str(r.old_version)) for r in got] == [(2019, "2026-10-20", "2026-10-13")]
+
+
+def test_winner_does_not_depend_on_row_positions(spark):
+    rows = _rows()
+    forward = spark.createDataFrame(rows, "k string, v int, pos int")
+    backward = spark.createDataFrame([(k, v, -p) for k, v, p in rows], "k string, v int, pos int")
+
+    def winners(df):
+        ranked = rank_copies(df, ["k"], content=["k", "v"], tiebreak=["pos"])
+        return {(r.k, r.v) for r in ranked.filter("key_rank = 1").collect()}
+
+    assert winners(forward) == winners(backward)
