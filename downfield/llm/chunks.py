@@ -38,9 +38,22 @@ def bucket_edges(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return bucket[edges], np.append(edges, len(keys))
 
 
-def cut(values: np.ndarray, edges: np.ndarray) -> list[bytes]:
-    """The bytes of ``values`` between each pair of edges."""
-    return [values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+def cut(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values between each pair of edges, as binary.
+
+    All first bytes of the values come first, then all second ones and so on.
+    Sorted keys and small counts share most of their high bytes, so that order
+    compresses far better in the exchange.
+    """
+    bytewise = values.view(np.uint8).reshape(len(values), values.itemsize)
+    return pa.array([bytewise[a:b].tobytes("F") for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+
+
+def uncut(data: bytes, kind: type) -> np.ndarray:
+    """The values of one entry of :func:`cut`."""
+    size = np.dtype(kind).itemsize
+    bytewise = np.frombuffer(data, np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(bytewise.T).view(kind).ravel()
 
 
 def corpus_counts(
@@ -61,14 +74,14 @@ def corpus_counts(
             {
                 "bucket": bucket,
                 "chunk": np.full(len(bucket), number),
-                "keys": pa.array(cut(keys, edges), pa.binary()),
-                "counts": pa.array(cut(counts.astype(np.uint32), edges), pa.binary()),
+                "keys": cut(keys, edges),
+                "counts": cut(counts.astype(np.uint32), edges),
             }
         )
 
     def add(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint32)
+        keys = [uncut(k, np.uint64) for k in rows.column("keys").to_pylist()]
+        counts = np.concatenate([uncut(c, np.uint32) for c in rows.column("counts").to_pylist()])
         codes, _ = pd.factorize(np.concatenate(keys))
         totals = np.minimum(np.bincount(codes, counts)[codes], 2**32 - 1).astype(np.uint32)
         edges = np.append(0, np.cumsum([len(k) for k in keys]))
@@ -76,7 +89,7 @@ def corpus_counts(
             {
                 "chunk": rows.column("chunk"),
                 "part": rows.column("bucket"),
-                "data": pa.array(cut(totals, edges), pa.binary()),
+                "data": cut(totals, edges),
             }
         )
 
@@ -86,8 +99,8 @@ def corpus_counts(
     return sent.groupBy("bucket").applyInArrow(add, "chunk long, part long, data binary")
 
 
-def joined_data(rows: pa.Table, kind: np.dtype) -> np.ndarray:
+def joined_data(rows: pa.Table, kind: type) -> np.ndarray:
     """The data of a chunk's rows in the order of their parts."""
     order = np.argsort(rows.column("part").to_numpy())
     data = rows.column("data").to_pylist()
-    return np.frombuffer(b"".join(data[i] for i in order), kind)
+    return np.concatenate([np.empty(0, kind), *(uncut(data[i], kind) for i in order)])
