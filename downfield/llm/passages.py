@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downfield.llm import texts
-from downfield.llm.chunks import bucket_edges, corpus_counts, cut, in_chunks, joined_data
+from downfield.llm.chunks import bucket_edges, corpus_counts, cut, in_chunks, joined_data, uncut
 
 WINDOW_WORDS = 13
 PHRASE_WORDS = 3
 # Beyond so many documents, an anchor's windows are dealt out one by one, by their own hash.
 HOT_ANCHOR = 500
+SHARDS_PER_BUCKET = 4
 LAST = np.iinfo(np.int64).max
 
 
@@ -136,8 +137,8 @@ class ChunkSegments:
     def select(self, totals: np.ndarray) -> None:
         """Find the distinct segments whose anchors several documents have.
 
-        Sets ``first`` and ``count`` (windows of each distinct segment), ``shard_key``
-        and ``holder`` (the least doc_id), all in the order of the shard key, and
+        Sets ``first`` and ``count`` (windows of each distinct segment), ``shard_key``,
+        ``content`` (its hash) and ``holder`` (the least doc_id), all in the order of the shard key, and
         for each window of the chunk its ``segment`` (-1: none) and place in it.
         """
         codes, _ = self._codes()
@@ -162,7 +163,7 @@ class ChunkSegments:
         holders = self.doc_ids[self.text[used][begin]][order]
         self.holder = np.minimum.reduceat(holders, starts) if len(starts) else holders
         self.first, self.count = first[order][starts], count[order][starts]
-        self.shard_key = key[order][starts]
+        self.shard_key, self.content = key[order][starts], content[order][starts]
         self.segment = np.full(len(self.windows), -1)
         self.place = np.zeros(len(self.windows), np.int64)
         self.segment[used] = np.repeat(number, count)
@@ -181,34 +182,38 @@ def _send_segments(chunk: pa.Table, counts: pa.Table, shards: int) -> pa.Table:
         {
             "shard": shard,
             "chunk": np.full(len(shard), chunk.column("chunk")[0].as_py()),
-            "sizes": pa.array(cut(sizes.astype(np.uint32), edges), pa.binary()),
-            "holders": pa.array(cut(found.holder, edges), pa.binary()),
-            "words": pa.array(cut(data, upto[edges]), pa.binary()),
+            "contents": cut(found.content, edges),
+            "sizes": cut(sizes.astype(np.uint32), edges),
+            "holders": cut(found.holder, edges),
+            "words": [data[a:b].tobytes() for a, b in zip(upto[edges[:-1]], upto[edges[1:]])],
         }
     )
 
 
 def _search_shard(rows: pa.Table) -> pa.Table:
     """For each window of each segment of a shard, the least doc_id that holds it."""
-    sizes = [np.frombuffer(x, np.uint32) for x in rows.column("sizes").to_pylist()]
-    holders = np.frombuffer(b"".join(rows.column("holders").to_pylist()), np.int64)
-    data = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint8)
-    offsets = np.append(0, np.cumsum(np.concatenate(sizes).astype(np.int64)))
-    begins, ends, firsts = texts.word_spans(data, offsets)
-    hashes = texts.span_hashes(data, begins, ends)
-    counts = np.diff(firsts)
+    contents = [uncut(x, np.uint64) for x in rows.column("contents").to_pylist()]
+    sizes = np.concatenate([uncut(x, np.uint32) for x in rows.column("sizes").to_pylist()])
+    holders = np.concatenate([uncut(x, np.int64) for x in rows.column("holders").to_pylist()])
     # Chunks send equal segments; the index holds each once, with its least doc_id.
-    content = texts.run_hashes(hashes, firsts[:-1], firsts[1:])
-    codes, _ = pd.factorize(content)
+    codes, _ = pd.factorize(np.concatenate(contents))
     own = np.full(codes.max() + 1, LAST)
     np.minimum.at(own, codes, holders)
     example = np.empty(len(own), np.int64)
     example[codes[::-1]] = np.arange(len(codes))[::-1]
+    ends = np.cumsum(sizes, dtype=np.int64)
+    raw = b"".join(rows.column("words").to_pylist())
+    spans = zip((ends - sizes)[example].tolist(), ends[example].tolist())
+    data = np.frombuffer(b"".join([raw[a:b] for a, b in spans]), np.uint8)
+    del raw
+    offsets = np.append(0, np.cumsum(sizes[example], dtype=np.int64))
+    begins, ends, firsts = texts.word_spans(data, offsets)
+    hashes = texts.span_hashes(data, begins, ends)
+    length = np.diff(firsts)
     symbols, _ = pd.factorize(hashes)
-    length = counts[example]
     text = np.zeros(int((length + 1).sum()), np.int64)
     start = np.cumsum(length + 1) - length - 1
-    text[texts.ranges(start, length)] = symbols[texts.ranges(firsts[:-1][example], length)] + 1
+    text[texts.ranges(start, length)] = symbols + 1
     index = FMIndex(text, WINDOW_WORDS)
     windows = length - WINDOW_WORDS + 1
     at = texts.ranges(start, windows)
@@ -226,13 +231,13 @@ def _search_shard(rows: pa.Table) -> pa.Table:
         first[cut_at : cut_at + len(some)] = np.minimum.reduceat(by_place[inside], edges)[same]
     base = np.cumsum(windows) - windows
     answer = first[texts.ranges(base[codes], windows[codes])]
-    per_row = np.append(0, np.cumsum([len(s) for s in sizes]))
+    per_row = np.append(0, np.cumsum([len(c) for c in contents]))
     edges = np.append(0, np.cumsum(windows[codes]))[per_row]
     return pa.table(
         {
             "chunk": rows.column("chunk"),
             "part": rows.column("shard"),
-            "data": pa.array(cut(answer, edges), pa.binary()),
+            "data": cut(answer, edges),
         }
     )
 
@@ -283,8 +288,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         chunks.groupBy("chunk")
         .cogroup(counts.groupBy("chunk"))
         .applyInArrow(
-            lambda chunk, totals: _send_segments(chunk, totals, buckets),
-            "shard long, chunk long, sizes binary, holders binary, words binary",
+            lambda chunk, totals: _send_segments(chunk, totals, SHARDS_PER_BUCKET * buckets),
+            "shard long, chunk long, contents binary, sizes binary, holders binary, words binary",
         )
     )
     found = sent.groupBy("shard").applyInArrow(_search_shard, "chunk long, part long, data binary")
