@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import log
 
@@ -43,16 +43,12 @@ def plain(word: str) -> str:
 class Evidence:
     """How much likelier words and n-grams make the toxic label, from training documents."""
 
-    def __init__(self, docs: list[tuple[set[str], int]]):
-        self.prior = (sum(y for _, y in docs) + 1) / (len(docs) + 2)
+    def __init__(self, docs: Iterable[tuple[set[str], int]], prior: float):
+        self.prior = prior
         self.counts = [Counter(), Counter()]
-        parts: dict[str, set[str]] = {}
         for words, toxic in docs:
-            for word in words:
-                if word not in parts:
-                    parts[word] = grams(word)
             self.counts[toxic].update(words)
-            self.counts[toxic].update(set().union(*(parts[word] for word in words)))
+            self.counts[toxic].update(set().union(*map(grams, words)))
 
     def _weight(self, clean: int, toxic: int) -> float:
         if clean + toxic < 2:
@@ -251,7 +247,8 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
                 plain_words[word] = plain(word)
         split.append([plain_words[word] for word in words])
     labels = np.array([label for _, label in sample], np.float32)
-    evidence = Evidence([(set(words), int(y)) for words, y in zip(split, labels)])
+    prior = (float(labels.sum()) + 1) / (len(labels) + 2)
+    evidence = Evidence(((set(words), int(y)) for words, y in zip(split, labels)), prior)
     model = ToxicityModel(evidence.weigh(), Network.fresh(), 1.0, 0.0)
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.0
@@ -259,6 +256,7 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
         return model
     parts = []
     inputs = [evidence.weigh(own) for own in (0, 1)]
+    del evidence, plain_words
     known: list[dict[str, int]] = [{}, {}]
     for words, y in zip(split, labels.astype(int).tolist()):
         for word in words:
@@ -288,7 +286,7 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> ToxicityModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> ToxicityModel:
     """Fit on labelled documents outside the held-out quarter.
 
     At most ``max_rows`` of them, chosen by a hash of their ids, come to Spark's
