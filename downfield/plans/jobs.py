@@ -18,6 +18,7 @@ from downfield.plans.refresh import full_refresh as refresh_all
 from downfield.session import run_dir
 from downfield.sources import landing
 from downfield.sources.layout import KNOWN_DATASETS, land_history
+from downfield.sources.store import TableStore
 
 # The season reports and landing runs treat as current.
 CURRENT_SEASON = 2026
@@ -327,12 +328,22 @@ def reconcile_published_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_over_gold(
-    spark: SparkSession, root: str, sql: str | None = None, args: dict | None = None
+    spark: SparkSession,
+    root: str,
+    sql: str | None = None,
+    args: dict | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Run SQL with named parameters over the clean and gold tables as views."""
-    t = tables(spark, root)
-    for name in t.view_names():
-        t[name].createOrReplaceTempView(name)
+    """Run SQL with named parameters over the published clean and gold tables as views.
+
+    ``warehouse`` is the folder of an earlier refresh, whose tables are read as
+    they are. Without it, a refresh from ``root`` publishes them first.
+    """
+    if warehouse is None:
+        warehouse = run_dir(spark, "sql_over_gold")
+        raw = _raw(spark, root)
+        refresh_all(spark, {n: raw(n) for n in ("pbp", "schedules", "players", "teams")}, warehouse)
+    TableStore(spark, f"{warehouse}/tables").register_views()
     text = sql or (
         "SELECT s.season, s.team_id, d.team_abbr, s.games, s.off_epa_per_play, s.def_epa_per_play "
         "FROM agg_team_season s LEFT JOIN dim_team d ON d.team_id = s.team_id "
@@ -439,11 +450,21 @@ def ingest_audit(
     return landing.ingest_audit(spark, results)
 
 
-def backfill_history(spark: SparkSession, root: str, ingest_date: str = LANDING_DATE) -> DataFrame:
-    """Every season of every seasonal dataset landed at one ingest date."""
-    work = run_dir(spark, "backfill_history")
+def backfill_history(
+    spark: SparkSession, root: str, ingest_date: str = LANDING_DATE, target: str | None = None
+) -> DataFrame:
+    """Every season of every seasonal dataset landed at one ingest date.
+
+    ``target`` is the folder to land in (default: a new one). A rerun into the
+    same folder reports 0 rows for each season; a dataset that fails to land
+    fails the run.
+    """
+    work = target or run_dir(spark, "backfill_history")
     datasets = ["pbp", "schedules", "participation", "nextgen_stats", "pfr_advstats"]
     results = landing.land_snapshots(_raw(spark, root), f"{work}/landing", ingest_date, datasets, "all", CURRENT_SEASON)
+    failed = {r.dataset: r.error for r in results if r.error}
+    if failed:
+        raise RuntimeError(f"datasets that did not land: {failed}")
     rows = []
     for r in results:
         per: dict[int, int] = {}

@@ -10,12 +10,15 @@ propagate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from downfield.plans import ingest
 from downfield.plans.catalog import REFRESH_ORDER, FootballTables
 from downfield.sources.layout import land_history
 from downfield.sources.store import TableStore
+from downfield.streaming.bronze import loaded_batches
 
 # Raw datasets the clean and gold tables are built from.
 REFRESH_DATASETS = ["pbp", "schedules", "players", "teams"]
@@ -52,40 +55,58 @@ UPSTREAM = {
 WARNING_TABLES = ["play_warnings", "game_warnings"]
 
 
-def stale_tables(changed: set[str], published: set[str]) -> set[str]:
-    """Tables to rebuild: those downstream of a changed dataset or never published."""
-    stale: set[str] = set()
-    for name in [*REFRESH_ORDER, *WARNING_TABLES]:
-        if name not in published or any(u in changed or u in stale for u in UPSTREAM[name]):
-            stale.add(name)
-    return stale
+TABLES = [*REFRESH_ORDER, *WARNING_TABLES]
+
+
+def source_datasets(name: str) -> set[str]:
+    """The raw datasets that a table is built from, directly or through other tables."""
+    found: set[str] = set()
+    for upstream in UPSTREAM[name]:
+        found |= source_datasets(upstream) if upstream in UPSTREAM else {upstream}
+    return found
+
+
+def current_marks(loaded: dict[str, int], seasons: list[int] | None) -> dict[str, str]:
+    """What each table would be built from now: the bronze batches of its datasets, and the scope."""
+    scope = "all" if seasons is None else ",".join(map(str, sorted(seasons)))
+    return {
+        name: ";".join(f"{d}={loaded[d]}" for d in sorted(source_datasets(name))) + f";seasons={scope}"
+        for name in TABLES
+    }
 
 
 def rebuild(
-    spark: SparkSession, tables: FootballTables, store: TableStore, stale: set[str] | None = None
+    spark: SparkSession, tables: FootballTables, store: TableStore, marks: dict[str, str]
 ) -> list[tuple[str, int]]:
-    """Write every stale refresh table in order; returns (table_name, rows) for all.
+    """Write every table whose published version has another mark; (table_name, rows) for all.
 
-    ``stale`` names the tables to rebuild (default: all). Every other table
-    keeps its published version, which later tables read, so the result
-    equals a rebuild from scratch.
+    Tables that don't need each other are written side by side. The new versions
+    are published together at the end, so readers never see tables of two
+    refreshes, and a run that stops earlier leaves the old ones with their old
+    marks for the next run to replace.
     """
-    published = store.published()
-    counts = []
-    for name in [*REFRESH_ORDER, *WARNING_TABLES]:
-        if stale is not None and name not in stale:
-            path, rows = published[name]
+    published, old = store.published(), store.marks()
+    rows: dict[str, int] = {}
+    entries: list[tuple] = []
+    for name in TABLES:
+        if old.get(name) == marks[name]:
+            path, rows[name] = published[name]
             tables.put(name, spark.read.parquet(path))
-            if name in REFRESH_ORDER:
-                counts.append((name, rows if rows is not None else tables[name].count()))
-            continue
-        if name in _CLASSIFIED:
-            # Classify once: the clean table and its quarantine both read this copy.
-            tables.checkpoint_classification(_CLASSIFIED[name])
-        tables.put(name, store.write(name, tables[name]))
-        if name in REFRESH_ORDER:
-            counts.append((name, store.last_rows))
-    return counts
+    waiting = [name for name in TABLES if name not in rows]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        while waiting:
+            ready = [n for n in waiting if all(u in rows or u not in UPSTREAM for u in UPSTREAM[n])]
+            # Classify once: a clean table and its quarantine both read this copy.
+            classified = [_CLASSIFIED[n] for n in ready if n in _CLASSIFIED]
+            list(pool.map(tables.checkpoint_classification, classified))
+            plans = [(name, tables[name], marks[name]) for name in ready]
+            for name, (stored, entry) in zip(ready, pool.map(lambda p: store.write_version(*p), plans)):
+                tables.put(name, stored)
+                entries.append(entry)
+                rows[name] = entry[4]
+            waiting = [name for name in waiting if name not in rows]
+    store.publish(entries)
+    return [(name, rows[name]) for name in REFRESH_ORDER]
 
 
 def refresh_from_landing(
@@ -93,19 +114,16 @@ def refresh_from_landing(
 ) -> DataFrame:
     """Append unread landed files to bronze, then rebuild the tables they affect.
 
-    Tables downstream of a dataset that received new files are rebuilt;
-    the rest keep their published version. A season scope other than all
-    rebuilds everything, since published tables may cover other seasons.
+    A table is rebuilt unless its published version was built from the same
+    bronze batches and seasons. That also catches up after a run that loaded
+    bronze but stopped before publishing.
     """
     bronze = ingest.bronze_tables(landing, warehouse)
-    appended = ingest.ingest(spark, bronze, REFRESH_DATASETS)
+    ingest.ingest(spark, bronze, REFRESH_DATASETS)
     tables = FootballTables(ingest.bronze_source(spark, bronze), seasons)
+    loaded = {name: loaded_batches(spark, bronze[name]) for name in REFRESH_DATASETS}
     store = TableStore(spark, f"{warehouse}/tables")
-    stale = None
-    if seasons is None:
-        changed = {name for name, files in appended.items() if files}
-        stale = stale_tables(changed, set(store.published()))
-    counts = rebuild(spark, tables, store, stale)
+    counts = rebuild(spark, tables, store, current_marks(loaded, seasons))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

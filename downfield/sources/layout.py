@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.sources.store import path_exists
+
 # Seasonal datasets: first season with data and how many seasons the newest
 # available one trails the current season.
 SEASONAL = {
@@ -119,12 +121,12 @@ def dataset_root(root: str, dataset: str, stat_type: str | None = None) -> str:
 def existing_partitions(spark: SparkSession, path: str) -> set[tuple[str | None, str | None]]:
     """(season, ingest_date) pairs already landed below ``path`` (text values).
 
-    Lists the files Spark would read; a missing folder has none.
+    Lists the files Spark would read; a missing folder has none. A listing that
+    fails raises: taking it for an empty folder would land everything again.
     """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
+    if not path_exists(spark, path):
         return set()
+    files = spark.read.schema("season int").parquet(path).inputFiles()
     found = set()
     for f in files:
         parts = dict(_PART.findall(f))
@@ -164,13 +166,13 @@ def _write_new(df: DataFrame, path: str, seasonal: bool, name: str) -> tuple[int
     parts = ["season", "ingest_date"] if seasonal else ["ingest_date"]
     observed.write.mode("append").partitionBy(*parts).parquet(path)
     rows = int(obs.get.get("rows", 0) or 0)
-    per_season: dict[int, int] = {}
+    per_season = {int(s): 0 for s, _ in have if s and s.isdigit()} if seasonal else {}
     if seasonal and rows:
         written = spark.read.option("basePath", path).parquet(path)
         if taken:
             written = written.filter(~_pair_key(F.col("season"), F.col("ingest_date")).isin(taken))
         counts = written.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()
-        per_season = {r["season"]: r["n"] for r in counts}
+        per_season |= {r["season"]: r["n"] for r in counts}
     return rows, per_season
 
 

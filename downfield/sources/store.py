@@ -33,35 +33,41 @@ class TableStore:
     def catalog_path(self) -> str:
         return f"{self.root}/_catalog"
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, publish it, and return its read-back.
+    def write_version(self, name: str, df: DataFrame, mark: str = "") -> tuple[DataFrame, tuple]:
+        """Write ``df`` as a new version of ``name``; return its read-back and catalog entry.
 
-        The row count is observed while writing (no second pass) and kept in
-        the catalog; :attr:`last_rows` holds it after the call.
+        Readers see the version only after :meth:`publish`. Rows are counted while
+        writing. ``mark`` says what the version was built from.
         """
-        version = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        now = datetime.now(timezone.utc)
+        version = f"{now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
         counted = Observation(f"rows_{name}_{version}")
-        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("errorifexists").parquet(path)
         rows = int(counted.get.get("rows", 0) or 0)
-        entry = self.spark.createDataFrame(
-            [(name, version, path, datetime.now(timezone.utc).replace(tzinfo=None), rows)],
-            "table_name string, version string, path string, written_at timestamp, rows bigint",
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.catalog_path)
-        self.last_rows = rows
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path), (name, version, path, now.replace(tzinfo=None), rows, mark)
+
+    def publish(self, entries: list[tuple]) -> None:
+        """Make written versions the current ones, all at once."""
+        columns = "table_name string, version string, path string, written_at timestamp, rows bigint, mark string"
+        if entries:
+            catalog = self.spark.createDataFrame(entries, columns).coalesce(1)
+            catalog.write.mode("append").parquet(self.catalog_path)
+
+    def marks(self) -> dict[str, str]:
+        """Table name -> what its newest published version was built from."""
+        if not path_exists(self.spark, self.catalog_path):
+            return {}
+        newest = self.spark.read.parquet(self.catalog_path).groupBy("table_name")
+        newest = newest.agg(F.max_by("mark", F.struct("written_at", "version")).alias("mark"))
+        return {r["table_name"]: r["mark"] for r in newest.collect()}
 
     def published(self) -> dict[str, tuple[str, int | None]]:
         """Table name -> (path, rows) of its newest published version."""
         if not path_exists(self.spark, self.catalog_path):
             return {}
-        cat = self.spark.read.option("mergeSchema", "true").parquet(self.catalog_path)
-        if "rows" not in cat.columns:
-            cat = cat.withColumn("rows", F.lit(None).cast("bigint"))
+        cat = self.spark.read.parquet(self.catalog_path)
         newest = cat.groupBy("table_name").agg(
             F.max(F.struct("written_at", "version", "path", "rows")).alias("v")
         )

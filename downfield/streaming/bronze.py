@@ -240,6 +240,15 @@ def read_bronze(spark: SparkSession, table: BronzeTable, positions: bool = False
     return spark.read.schema(full).parquet(table.data_path).select(*full.fieldNames(), *extra)
 
 
+def loaded_batches(spark: SparkSession, table: BronzeTable) -> int:
+    """How many batches the bronze table holds; grows with every load that found new files."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.data_path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return 0
+    return sum(1 for entry in files.listStatus(folder) if entry.getPath().getName().startswith("batch="))
+
+
 def rescued_rows(bronze: DataFrame) -> DataFrame:
     """The ``nothing_rescued`` warning: rows holding rescued data."""
     return bronze.agg(F.count_if(F.col("_rescued_data").isNotNull()).alias("violations"))
