@@ -11,8 +11,7 @@ whole text.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
 
@@ -28,33 +27,57 @@ _LEVELS = 255
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
-def grams(word: str) -> set[str]:
-    """Character n-grams that stand for a word's stem, endings and parts."""
-    marked = f"<{word}>"
-    starts = {marked[:n] for n in (6, 7, 8)}
-    return starts | {f"~{marked[i : i + 5]}" for i in range(max(len(marked) - 4, 1))}
+def word_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each word, numbers for all its character n-grams, and how many it has of those.
+
+    The first 6, 7 and 8 bytes stand for a word's stem, every run of 5 bytes for its
+    endings and parts. An n-gram's number consists of its bytes.
+    """
+    marked = [f"<{word}>".encode() for word in words]
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    begins = np.cumsum(sizes + 8) - sizes - 8
+    data = np.frombuffer(bytes(8).join([*marked, b""]), np.uint8)
+    own = texts.span_hashes(data, begins, begins + sizes)
+
+    def packed(at: np.ndarray, count: int) -> np.ndarray:
+        number = np.zeros(len(at), np.uint64)
+        for i in range(count):
+            number = number << np.uint64(8) | data[at + i]
+        return number
+
+    runs = np.maximum(sizes - 4, 1)
+    each = runs + 3
+    first = np.cumsum(each) - each
+    found = np.empty(each.sum(), np.uint64)
+    for i in range(3):
+        found[first + i] = packed(begins, 6 + i)
+    found[texts.ranges(first + 3, runs)] = packed(texts.ranges(begins, runs), 5)
+    return own, found, each
 
 
 def plain(word: str) -> str:
     """A word in lower case without punctuation or symbols around it."""
-    return _EDGES.sub("", word.lower())
+    word = word.lower()
+    return word if word.isalnum() else _EDGES.sub("", word)
 
 
 class Evidence:
-    """How much likelier words and n-grams make the toxic label, from training documents."""
+    """How much likelier words and n-grams make the toxic label, from training documents.
+
+    ``split`` has each document's words as places in ``vocabulary``.
+    """
 
-    def __init__(self, docs: Iterable[tuple[set[str], int]], prior: float):
+    def __init__(self, vocabulary: list[str], split: list[np.ndarray], labels: np.ndarray, prior: float):
         self.prior = prior
-        self.counts = [Counter(), Counter()]
-        for words, toxic in docs:
-            self.counts[toxic].update(words)
-            self.counts[toxic].update(set().union(*map(grams, words)))
-
-    def _weight(self, clean: int, toxic: int) -> float:
-        if clean + toxic < 2:
-            return 0.0
-        share = (toxic + 3 * self.prior) / (clean + toxic + 3)
-        return log(share / (1 - share)) - log(self.prior / (1 - self.prior))
+        own, found, each = word_keys(vocabulary)
+        self.keys, codes = np.unique(np.concatenate([own, found]), return_inverse=True)
+        own, found = codes[: len(own)], codes[len(own) :]
+        first = np.cumsum(each) - each
+        self.counts = np.zeros((2, len(self.keys)), np.int64)
+        for words, toxic in zip(split, labels.astype(int)):
+            words = np.unique(words)
+            parts = found[texts.ranges(first[words], each[words])]
+            self.counts[toxic, np.unique(np.concatenate([own[words], parts]))] += 1
 
     def weigh(self, own: int | None = None) -> WordInputs:
         """Weights of all words and n-grams found in more than one document.
@@ -62,27 +85,35 @@ class Evidence:
         ``own`` is the label of training documents; their own count is then left
         out, as it is missing for a new document.
         """
-        clean, toxic = self.counts
-        return WordInputs(
-            {
-                key: self._weight(max(clean[key] - (own == 0), 0), max(toxic[key] - (own == 1), 0))
-                for key in clean.keys() | toxic.keys()
-                if clean[key] + toxic[key] > 1
-            }
-        )
+        common = self.counts.sum(0) > 1
+        clean, toxic = self.counts[:, common]
+        clean, toxic = np.maximum(clean - (own == 0), 0), np.maximum(toxic - (own == 1), 0)
+        share = (toxic + 3 * self.prior) / (clean + toxic + 3)
+        weights = np.log(share / (1 - share)) - log(self.prior / (1 - self.prior))
+        weights[clean + toxic < 2] = 0
+        # Key 0 stands for no word, so the table is never empty.
+        return WordInputs(np.append(np.uint64(0), self.keys[common]), np.append(0, weights).astype(np.float32))
 
 
 @dataclass
 class WordInputs:
-    """The network's inputs of a word, packed into the bytes of one number."""
+    """The network's inputs of words, each word's packed into the bytes of one number."""
+
+    keys: np.ndarray
+    weights: np.ndarray
 
-    weights: dict[str, float]
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.weights[at], np.float32(0))
 
-    def __call__(self, word: str) -> int:
-        by_gram = [self.weights.get(part, 0.0) for part in grams(word)]
-        found = self.weights.get(word, 0.0), max(by_gram), sum(by_gram) / len(by_gram)
-        first, most, mean = (int(min(max(x / 8 + 0.5, 0), 1) * _LEVELS) for x in found)
-        return first | most << 8 | mean << 16
+    def __call__(self, words: list[str]) -> np.ndarray:
+        if not words:
+            return np.empty(0, np.uint32)
+        own, found, each = word_keys(words)
+        by_gram, first = self._find(found), np.cumsum(each) - each
+        inputs = self._find(own), np.maximum.reduceat(by_gram, first), np.add.reduceat(by_gram, first) / each
+        own, most, mean = ((np.clip(x / 8 + 0.5, 0, 1) * _LEVELS).astype(np.uint32) for x in inputs)
+        return own | most << 8 | mean << 16
 
 
 def unpack_inputs(codes: np.ndarray) -> np.ndarray:
@@ -238,32 +269,25 @@ class ToxicityModel:
 
 def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
     """Train on (text, label) pairs. One class alone, or no rows, gives a constant score."""
-    plain_words: dict[str, str] = {}
+    vocabulary: dict[str, int] = {}
+    places: dict[str, int] = {}
     split = []
     for text, _ in sample:
         words = re.findall(texts.WORD_PATTERN, text or "")
         for word in words:
-            if word not in plain_words:
-                plain_words[word] = plain(word)
-        split.append([plain_words[word] for word in words])
+            if word not in places:
+                places[word] = vocabulary.setdefault(plain(word), len(vocabulary))
+        split.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
     labels = np.array([label for _, label in sample], np.float32)
     prior = (float(labels.sum()) + 1) / (len(labels) + 2)
-    evidence = Evidence(((set(words), int(y)) for words, y in zip(split, labels)), prior)
+    evidence = Evidence(list(vocabulary), split, labels, prior)
     model = ToxicityModel(evidence.weigh(), Network.fresh(), 1.0, 0.0)
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.0
         model.slope, model.offset = 0.0, 6.0 * (2 * share - 1)
         return model
-    parts = []
-    inputs = [evidence.weigh(own) for own in (0, 1)]
-    del evidence, plain_words
-    known: list[dict[str, int]] = [{}, {}]
-    for words, y in zip(split, labels.astype(int).tolist()):
-        for word in words:
-            if word not in known[y]:
-                known[y][word] = inputs[y](word)
-        parts.append(np.fromiter(map(known[y].__getitem__, words), np.uint32, len(words)))
-    codes = np.concatenate(parts)
+    inputs = [evidence.weigh(own)(list(vocabulary)) for own in (0, 1)]
+    codes = np.concatenate([inputs[int(y)][words] for words, y in zip(split, labels)])
     firsts = np.append(0, np.cumsum([len(words) for words in split]))
     words, there, text = windows(codes, firsts)
     # A toxic text is toxic somewhere: learn from the windows with the strongest words.
@@ -310,17 +334,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = shared.value
-        known: dict[str, int] = {}
-
-        def inputs(word: str) -> int:
-            if word not in known:
-                if len(known) > 500_000:
-                    known.clear()
-                known[word] = scorer.inputs(word)
-            return known[word]
-
         cache = texts.EncodingCache(
-            lambda words: np.array([inputs(plain(w.decode())) for w in words], np.uint32)[:, None]
+            lambda words: scorer.inputs([plain(w.decode()) for w in words])[:, None]
         )
         for batch in texts.slices(batches, "text"):
             data, offsets = texts.byte_column(batch.column("text"))
