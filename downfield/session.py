@@ -29,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
         )
