@@ -17,7 +17,7 @@ back. The wide rows are shuffled once, as a plain window would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.operators.lookups import broadcast_if_small
@@ -102,9 +102,33 @@ def rank_copies(
     )
 
 
-def rank_copies_by(
-    df: DataFrame, keys: list[str], order_by: list[Column], rank_col: str = "key_rank"
+def rank_by_order(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    tiebreak: list[str] | None = None,
+    rank_col: str = "key_rank",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """``rank_col`` by an explicit order; copies of a key share one task."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn(rank_col, F.row_number().over(w))
+    """``df`` plus ``rank_col``: 1..n within each key by ascending ``order``, NULLs first.
+
+    Rows alike in key and order are spread over buckets by ``tiebreak`` (default:
+    every column) and numbered there. Where a bucket starts comes from a running
+    sum over counts, which has a row per distinct order value and bucket of a
+    key, however many copies the key has.
+    """
+    tiebreak = list(tiebreak or df.columns)
+    staged = df.withColumn("__pb", F.pmod(F.xxhash64(*tiebreak), F.lit(buckets)))
+    group = [*dict.fromkeys([*keys, *order]), "__pb"]
+    ascending = [F.col(c).asc_nulls_first() for c in [*order, "__pb"]]
+    earlier = Window.partitionBy(*keys).orderBy(*ascending).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        staged.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select(*group, F.sum("__n").over(earlier).alias("__offset"))
+        .where("__offset > 0")
+    )
+    local = staged.withColumn("__local", F.row_number().over(Window.partitionBy(*group).orderBy(*tiebreak)))
+    position = F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")
+    ranked = _null_safe_join(local, starts, group).withColumn(rank_col, position.cast("int"))
+    return ranked.drop("__pb", "__local", "__offset")

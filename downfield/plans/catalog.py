@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from downfield.operators import quality
 from downfield.plans import gold, silver
+from downfield.plans.personnel import participation_spec
 from downfield.session import prepare
 
 # Raw datasets of the feed.
@@ -179,6 +180,10 @@ class FootballTables:
     def _build_game_warnings(self):
         return quality.warning_counts(self["silver_games"], silver.GAME_WARNINGS)
 
+    def _build_silver_participation(self):
+        spec = participation_spec(self["silver_teams"])
+        return quality.clean_rows(self._classified("participation", "participation", spec), spec)
+
     # -- gold tables ---------------------------------------------------------
 
     def _build_dim_team(self):

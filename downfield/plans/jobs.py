@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.operators import quality
 from downfield.operators.scatter import NoPointsError
-from downfield.plans import checks, ingest, reports
+from downfield.plans import checks, ingest, personnel, reports
 from downfield.plans.catalog import FootballTables, read_with_positions
 from downfield.plans.refresh import full_refresh as refresh_all
 from downfield.session import run_dir
@@ -198,6 +199,53 @@ def agg_team_season(spark: SparkSession, root: str) -> DataFrame:
     return tables(spark, root)["agg_team_season"].select(*TEAM_SEASON_COLUMNS)
 
 
+# -- curation of any table, personnel and opponents ----------------------------------
+
+CURATED_PARTICIPATION_COLUMNS = [
+    "game_id", "play_id", "season", "possession_team", "defenders_in_box", "n_offense", "n_defense",
+    "ingest_date", "key_rank", "outcome", "warnings", "possession_team_id",
+]
+
+
+def curate_table(
+    spark: SparkSession, root: str, dataset: str = "participation",
+    spec: quality.CurationSpec | None = None, warehouse: str | None = None,
+) -> DataFrame:
+    """Clean and quarantine any landed table by a spec; each row with its outcome.
+
+    The clean table, its quarantine and the counts per warning rule are published
+    as ``<spec name>_clean``, ``_quarantine`` and ``_warnings`` below ``warehouse``
+    (default: a new folder). Without a spec, the participation rules apply.
+    """
+    t = tables(spark, root)
+    columns = CURATED_PARTICIPATION_COLUMNS if spec is None else ["*"]
+    spec = spec or personnel.participation_spec(t["silver_teams"])
+    classified = quality.classify(t.raw(dataset), spec).checkpoint(eager=True)
+    clean = quality.clean_rows(classified, spec)
+    parts = {
+        "clean": clean,
+        "quarantine": quality.quarantine_rows(classified),
+        "warnings": quality.warning_counts(clean, spec.warn_rules),
+    }
+    store = TableStore(spark, f"{warehouse or run_dir(spark, 'curate_table')}/tables")
+    store.publish([store.write_version(f"{spec.name}_{part}", rows)[1] for part, rows in parts.items()])
+    return quality.row_outcomes(classified, spec).select(*columns)
+
+
+def player_on_off(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return personnel.player_on_off(t["fact_play"], t["silver_participation"])
+
+
+def scheme_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return personnel.scheme_efficiency(t["fact_play"], t["silver_participation"])
+
+
+def adjusted_team_epa(spark: SparkSession, root: str) -> DataFrame:
+    return personnel.adjusted_team_epa(tables(spark, root)["fact_play"])
+
+
 # -- reports ----------------------------------------------------------------------
 
 REPORT_COLUMNS = {
