@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from downfield.llm.components import stored
+
 
 def _local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per distinct text of a batch with the ids of its copies, largest first."""
@@ -106,7 +108,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each distinct text, every column kept.
 
     Rows are told apart by doc_id; rows without one stay only as the sole
-    holders of their text.
+    holders of their text. The ids to drop are stored first, so Spark knows how
+    many there are and moves whole documents only when the ids don't fit a broadcast.
     """
     dropped = group_exact_copies(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
+    dropped = stored(dropped, "copies")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
