@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downfield.llm import texts
@@ -29,6 +29,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 LEAF_BYTES = 24
+# Rows decoded at once, which bounds the texts held in a task.
+DECODED_ROWS = 256
 # White space to the split pattern but not to the word helpers, by code point.
 _WIDE = "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -146,18 +148,16 @@ def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Encode ``docs`` (doc_id, text) and decode the ids again.
+    """Per row of ``docs`` (doc_id, text): doc_id and the text's token ids, ``ids``.
 
-    Returns per row: doc_id, n_tokens, ids_sha256 (of the ids as little-endian
-    unsigned 32-bit integers) and decoded_sha256 (of the decoded bytes). NULL
-    counts as an empty text, which has no ids. Rows are independent, so repeated
-    rows and NULL doc ids come back as they are.
+    NULL counts as an empty text, which has no ids. Rows are independent, so
+    repeated rows and NULL doc ids come back as they are. :func:`decode_documents`
+    gives the texts back.
     """
     ranks = load_ranks(ranks_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(ranks)
-        decode = _Decoder(encoder.tokens)
         known: dict[str, list[int]] = {}
 
         def piece_ids(piece: str) -> list[int]:
@@ -181,18 +181,51 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
             begins, ends = _chunks(data, offsets)
             ids, counts = cache(data, begins, ends)
             upto = np.append(0, np.cumsum(counts))[np.searchsorted(begins, offsets)]
-            parts = [ids[a:b] for a, b in zip(upto[:-1], upto[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(np.diff(upto)),
-                    pa.array([hashlib.sha256(p.astype("<u4").tobytes()).hexdigest() for p in parts]),
-                    pa.array([hashlib.sha256(decode(p)).hexdigest() for p in parts]),
-                ],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            lists = pa.ListArray.from_arrays(upto.astype(np.int32), ids.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(
-        encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
+    """``encoded`` (doc_id, ids) with the ``text`` that each row's ids stand for.
+
+    The ids of a whole text give exactly that text. Where ids begin or end within
+    a character, its bytes become replacement characters. NULL counts as no ids.
+    """
+    ranks = load_ranks(ranks_file)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_of = _Decoder({rank: token for token, rank in ranks.items()})
+        for batch in batches:
+            for begin in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(begin, DECODED_ROWS)
+                found = [
+                    text_of(ids.values.to_numpy()).decode(errors="replace") if ids.is_valid else ""
+                    for ids in part.column("ids")
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(found, pa.string())], ["doc_id", "ids", "text"]
+                )
+
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+
+
+def ids_sha256(column: str) -> Column:
+    """SHA-256 of a column of ids as little-endian unsigned 32-bit integers, in hex."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array(
+            [
+                hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest()
+                if ids.is_valid
+                else None
+                for ids in lists
+            ],
+            pa.string(),
+        )
+
+    return digest(column)

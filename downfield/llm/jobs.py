@@ -75,9 +75,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode all documents by byte-level BPE and decode the ids again."""
-    docs = _table(spark, folder, "documents")
-    return byte_pairs.encode_documents(docs, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Encode all documents by byte-level BPE, decode the ids again and digest both."""
+    ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_documents(_table(spark, folder, "documents"), ranks)
+    return byte_pairs.decode_documents(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        byte_pairs.ids_sha256("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import xxhash
 from downfield.llm import (
     byte_pairs,
     exact_copies,
+    jobs,
     line_rules,
     mixing,
     near_copies,
@@ -230,16 +231,34 @@ def test_byte_pairs(docs, texts, empty):
     ranks = byte_pairs.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = byte_pairs.BytePairEncoder(ranks)
-    for row in byte_pairs.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect():
+    encoded = byte_pairs.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode_documents(encoded, tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = decoded.withColumn("ids_sha256", byte_pairs.ids_sha256("ids")).collect()
+    assert len(found) == len(texts)
+    for row in found:
         ids = library.encode_ordinary(texts[row.doc_id])
-        assert row.n_tokens == len(ids)
+        assert row.ids == ids
+        assert row.text == texts[row.doc_id]
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
-        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
         assert encoder.encode(texts[row.doc_id]).tolist() == ids
         assert encoder.decode(ids).decode() == texts[row.doc_id]
     assert byte_pairs.encode_documents(empty, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_byte_pair_round_trip_digests_ids_and_texts(spark, small):
+    ranks = byte_pairs.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoder = byte_pairs.BytePairEncoder(ranks)
+    rows = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()
+    expected = set()
+    for doc_id, text in rows:
+        ids = encoder.encode(text or "")
+        digests = [hashlib.sha256(x).hexdigest() for x in (ids.astype("<u4").tobytes(), (text or "").encode())]
+        expected.add((doc_id, len(ids), *digests))
+    found = jobs.byte_pair_round_trip(spark, small)
+    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert set(map(tuple, found.collect())) == expected
+
+
 def test_neighbours_join_to_the_encoding_of_both():
     ranks = byte_pairs.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     encoder, draw = byte_pairs.BytePairEncoder(ranks), random.Random(2)

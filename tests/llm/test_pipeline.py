@@ -12,5 +12,6 @@ def test_stages_keep_the_columns_and_run_through(spark, small):
         docs = stage(spark, docs, small)
         assert docs.columns == first.columns, name
     encoded = corpus_pipeline.run(spark, small)
-    assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert encoded.columns == ["doc_id", "ids"]
     assert 0 < encoded.count() < 3 * first.count()
+    assert encoded.where("size(ids) > 0").count() > 0
