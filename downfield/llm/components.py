@@ -15,6 +15,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` with a key each: ``row``, a number that no other row has, and ``doc``.
+
+    Keys tell rows apart whose ids are missing or repeated. ``doc`` packs the
+    columns of ``rows``, so none of them clashes with the key.
+    """
+    return stored(rows.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+
+
 def _toward_least(links: DataFrame) -> DataFrame:
     """One round: every node's larger neighbours, then its smaller ones, link to the least."""
     links = links.select("node", "other")

@@ -9,27 +9,25 @@ no step after the first moves a copy's text again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from downfield.llm.components import stored
+from downfield.llm.components import numbered, stored
 
 
 def _local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct text of a batch with the ids of its copies, largest first."""
+    """One row per distinct text of a batch with the ids of its copies."""
     for batch in batches:
-        members: dict[str, list] = {}
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            members.setdefault(text, []).append(doc_id)
-        for ids in members.values():
-            ids.sort(key=lambda i: (i is not None, i), reverse=True)
+        places: dict[str, list[int]] = {}
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            places.setdefault(text, []).append(i)
+        ids = batch.column("doc_id").take(pa.array(chain.from_iterable(places.values()), pa.int64()))
+        ends = pa.array(accumulate(map(len, places.values()), initial=0), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(members.keys(), pa.string()),
-                pa.array(members.values(), pa.list_(pa.int64())),
-            ],
+            [pa.array(places.keys(), pa.string()), pa.ListArray.from_arrays(ends, ids)],
             ["text", "members"],
         )
 
@@ -43,14 +41,18 @@ def group_exact_copies(docs: DataFrame, salts: int | None = None) -> DataFrame:
     number of parts that a frequent text is split into, by default the number
     of shuffle partitions. An empty table gives an empty result.
     """
+    return _grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), salts)
+
+
+def _grouped(docs: DataFrame, salts: int | None = None) -> DataFrame:
+    """:func:`group_exact_copies` for a doc_id of any type that has an order."""
     if salts is None:
         salts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     local = (
-        texts.mapInArrow(_local_groups, "text string, members array<long>")
+        texts.mapInArrow(_local_groups, f"text string, members array<{id_type}>")
+        .withColumn("members", F.sort_array("members", asc=False))
         .withColumn("text_sha256", F.sha2("text", 256))
         .withColumn("best", F.col("members")[0])
         .withColumn("salt", F.pmod(F.xxhash64("best"), F.lit(salts)))
@@ -107,10 +109,13 @@ def group_exact_copies(docs: DataFrame, salts: int | None = None) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each distinct text, every column kept.
 
-    Rows are told apart by doc_id; rows without one stay only as the sole
-    holders of their text. The ids to drop are stored first, so Spark knows how
-    many there are and moves whole documents only when the ids don't fit a broadcast.
+    The row with the largest doc_id stays, one without a doc_id only if all
+    copies lack it. Rows are told apart by keys of their own, so missing and
+    repeated ids are safe. The keys to drop are stored first, so Spark knows how
+    many there are and moves whole documents only when they don't fit a broadcast.
     """
-    dropped = group_exact_copies(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    dropped = stored(dropped, "copies")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    rows = numbered(docs)
+    key = F.struct(F.col("doc.doc_id").cast("long").alias("doc_id"), "row")
+    copies = _grouped(rows.select(key.alias("doc_id"), F.col("doc.text").alias("text")))
+    dropped = stored(copies.where("not kept").select(F.col("doc_id.row").alias("dropped")), "copies")
+    return rows.join(dropped, F.col("row") == F.col("dropped"), "left_anti").select("doc.*")

@@ -97,6 +97,8 @@ def test_exact_copies_with_repeated_and_missing_ids(spark):
     found = exact_copies.group_exact_copies(rows.repartition(4)).collect()
     assert Counter((r.keep_id, r.group_size) for r in found) == {(1, 3): 3, (None, 1): 1}
     assert sum(r.kept for r in found) == 2
+    kept = exact_copies.drop_exact_copies(rows.repartition(4)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a"), (None, "b")]
 
 
 def simhash(text: str) -> int:
