@@ -71,7 +71,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).drop("passes")
+    return mixing.mix_sources(_table(spark, folder, "documents")).drop("passes", "places")
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Mix sources to target weights with a low-discrepancy schedule.
+"""Mix sources to target weights with an even schedule.
 
-The documents of each source are shuffled and cut into blocks of equal words.
-Slot k of the mix takes the point frac(k * golden ratio) and maps it through
-the cumulative targets to a source; the n-th slot of a source takes its n-th
-block, starting over after the last. Any stretch of the mix is then close to
-the targets, and reruns agree.
+The documents of each source are shuffled and taken in that order, starting
+over after the last, until the source's target is reached to the word. A word
+stands in the mix where its source has come as far: after a third of its
+target, at a third of the mix. Any stretch of the mix is then close to the
+targets, and reruns agree.
 """
 
 from __future__ import annotations
@@ -12,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from downfield.llm.components import stored
+from downfield.llm.components import numbered, stored
 from downfield.llm.texts import WORD_PATTERN
 
-GOLDEN_RATIO = 0.6180339887498949
-_CELLS = 4096
-
 
 def source_targets(
     sizes: DataFrame, weights: tuple[int, ...], share: float, max_repeats: int
@@ -75,48 +72,27 @@ def running_total(rows: DataFrame, key: str, place: str, amount: str, name: str)
     )
 
 
-def _schedule(targets: DataFrame, total: int, block_words: int) -> DataFrame:
-    """slot, source_no and turn (the slot's number within its source)."""
-    spark = targets.sparkSession
-    slots = spark.range(-(-total // block_words)).select(
-        F.col("id").alias("slot"), (F.col("id") * GOLDEN_RATIO % 1.0).alias("point")
-    )
-    # The line from 0 to 1 is cut into cells, so points meet their source in an equal join.
-    reach = targets.where("target > 0").select(
-        F.col("source_no"),
-        ((F.col("upto") - F.col("target")) / F.max("upto").over(Window.partitionBy())).alias("low"),
-        (F.col("upto") / F.max("upto").over(Window.partitionBy())).alias("high"),
-    )
-    reach = reach.withColumn(
-        "cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS)))
-    )
-    hit = slots.withColumn("at", F.floor(F.col("point") * _CELLS)).join(
-        reach, (F.col("at") == F.col("cell")) & (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))
-    )
-    count = max(-(-total // block_words), 1)
-    hit = hit.select("slot", "source_no", (F.col("slot") / count).alias("place"), F.lit(1).alias("one"))
-    return running_total(hit, "source_no", "place", "one", "turn").select("slot", "source_no", "turn")
-
-
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = (5, 2, 1),
     share: float = 1.0,
     max_repeats: int = 3,
-    slots: int = 1 << 20,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """What a mix takes of each row of ``docs`` (doc_id, source, text).
 
     Returns doc_id, size (words), source, source_size, target, taken (words,
-    repeats counted) and passes: the words taken in each pass over the source,
-    always the document's first ones. The mix holds ``share`` times all words.
-    Blocks are as large as makes about ``slots`` of them, so a source ends within
-    a few millionths of the mix from its target. NULL texts and texts without
-    words have size 0 and nothing is taken. Rows with a NULL doc_id or an equal
-    one count as rows of their own.
+    repeats counted), passes and places, after the columns of ``docs`` named in
+    ``keys``. ``passes`` has the words taken in each pass over the source, always
+    the document's first ones, and ``places`` where in the mix they stand, from 0
+    to 1. The mix holds ``share`` times all words, and each source, however
+    small, its target to the word. NULL texts and texts without words have size 0
+    and nothing is taken. Rows with a NULL doc_id or an equal one count as rows of
+    their own.
     """
     rows = stored(
         docs.select(
+            *keys,
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0))
@@ -127,48 +103,26 @@ def mix_sources(
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, share, max_repeats), "targets")
-    total = int((targets.agg(F.sum("target")).first()[0] or 0) + 0.5)
-    block_words = max(total // slots, 1)
-    same = F.col("source").eqNullSafe(F.col("of"))
     known = targets.select(F.col("source").alias("of"), "source_no", "source_size", "target")
-    placed = rows.join(known, same).drop("of")
+    placed = rows.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     # The shuffle of each source: documents in the order of a hash of their ids.
     place = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)).alias("place")
     begun = running_total(placed.select("*", place), "source_no", "place", "size", "begin")
-    pieces = begun.where("size > 0").select(
-        "*",
-        F.explode(
-            F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})")
-        ).alias("block"),
-    )
-    blocks = F.ceil(F.col("source_size") / block_words)
-    takes = (
-        _schedule(targets, total, block_words)
-        .join(known.select(F.col("source_no").alias("no"), blocks.alias("blocks")), F.col("source_no") == F.col("no"))
-        .where(F.col("turn") < max_repeats * F.col("blocks"))
-        .groupBy(F.col("no"), (F.col("turn") % F.col("blocks")).alias("taken_block"))
-        .agg(F.count("*").alias("times"))
-    )
-    words = F.expr(
-        f"least(begin + size, (block + 1) * {block_words}) - greatest(begin, block * {block_words})"
-    )
-    row = ["doc_id", "size", "source", "source_size", "target", "begin"]
-    passes = [
-        F.sum(F.when(F.col("times") > p, F.col("words")).otherwise(0)) for p in range(max_repeats)
-    ]
-    taken = (
-        pieces.withColumn("words", words)
-        .join(takes, (F.col("source_no") == F.col("no")) & (F.col("block") == F.col("taken_block")), "left")
-        .groupBy(*row)
-        .agg(
-            F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"),
-            F.array(*passes).alias("passes"),
-        )
-    )
-    nothing = placed.where("size = 0").select(
-        *row[:-1], F.lit(0).cast("long").alias("taken"), F.array().cast("array<long>").alias("passes")
+    begins = [F.col("begin") + F.col("source_size") * p for p in range(max_repeats)]
+    wanted = F.round("target").cast("long")
+    passes = [F.greatest(F.least("size", wanted - b), F.lit(0).cast("long")) for b in begins]
+    places = [F.when(n > 0, (b + n / 2) / wanted) for b, n in zip(begins, passes)]
+    return begun.select(
+        *keys,
+        "doc_id",
+        "size",
+        "source",
+        "source_size",
+        "target",
+        sum(passes, F.lit(0).cast("long")).alias("taken"),
+        F.array(*passes).alias("passes"),
+        F.array(*places).alias("places"),
     )
-    return taken.drop("begin").unionByName(nothing)
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -176,13 +130,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     All columns are kept; ``n_chars``, if present, follows the text. Where the
     mix ends within a document, that row holds its first words only, joined by
-    spaces. Rows are told apart by doc_id.
+    spaces. Rows are told apart by keys of their own, so missing and repeated ids
+    are safe.
     """
-    taken = mix_sources(docs, **settings).where("taken > 0")
-    taken = taken.select("doc_id", "size", F.explode("passes").alias("words")).where("words > 0")
-    # Packed, the documents' own columns can't clash with those of the mix.
-    whole = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("doc"))
-    mixed = whole.join(taken, F.col("key") == F.col("doc_id"))
+    rows = numbered(docs)
+    taken = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), keys=("row",), **settings)
+    taken = taken.select(F.col("row").alias("key"), "size", F.explode("passes").alias("words"))
+    mixed = rows.join(taken.where("words > 0"), F.col("row") == F.col("key"))
     first = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
     text = F.when(F.col("words") >= F.col("size"), F.col("doc.text")).otherwise(
         F.array_join(F.slice(first, 1, F.col("words").cast("int")), " ")

@@ -332,6 +332,22 @@ def test_source_mix(docs, texts, empty, spark):
     assert words == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_mix_of_repeated_and_missing_ids(spark):
+    rows = [(1, "s", "a b"), (1, "s", "a b"), (1, "s", "c"), (None, "s", "d e"), (None, "s", "f"), (2, "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
+    mixed = mixing.mixed_documents(docs).collect()
+    assert Counter(map(tuple, mixed)) == Counter(row for row in rows if row[2])
+
+
+def test_tiny_sources_reach_their_targets_beside_a_huge_one(spark):
+    huge = spark.range(3000).selectExpr("id AS doc_id", "'a' AS source", "repeat('w ', 20000) AS text")
+    tiny = spark.createDataFrame([(-1, "b", "x " * 7), (-2, "c", "y"), (-3, "c", "z z")], huge.schema)
+    found = mixing.mix_sources(huge.union(tiny)).groupBy("source", "target").sum("taken").collect()
+    assert {r.source: r[2] for r in found} == {"a": 60_000_010 - 30, "b": 21, "c": 9}
+    for r in found:
+        assert r[2] == pytest.approx(r.target, abs=0.5)
+
+
 def test_line_rules(docs, texts, empty, spark):
     for r in line_rules.judge_lines(docs).collect():
         text = texts[r.doc_id]
