@@ -19,21 +19,24 @@ from downfield.llm.chunks import corpus_counts, in_chunks, joined_data
 BACKOFF = 0.4
 
 
-def _ngrams(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of all word pairs, and each text's first word."""
+def _ngrams(chunk: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Hashes of the n-grams of one word, of two and so on up to ``order``.
+
+    They come in one array, with the places of the last words for each length, and
+    with the number of words of each text. No n-gram spans two texts.
+    """
     data, offsets = texts.byte_column(chunk.column("text").combine_chunks())
     begins, ends, firsts = texts.word_spans(data, offsets)
     words = texts.span_hashes(data, begins, ends)
-    pairs = texts.mix(words[:-1] * np.uint64(3) + texts.mix(words[1:]))
-    return words, pairs, firsts
-
-
-def _inside(firsts: np.ndarray, count: int) -> np.ndarray:
-    """For each pair of neighbouring words, whether both are in one text."""
-    inside = np.ones(max(count - 1, 0), bool)
-    edges = firsts[(firsts > 0) & (firsts < count)]
-    inside[edges - 1] = False
-    return inside
+    sizes = np.diff(firsts)
+    place = texts.ranges(np.zeros(len(sizes), np.int64), sizes)
+    hashes, lasts, grams = [words], [np.arange(len(words))], words
+    for n in range(2, order + 1):
+        grams = texts.mix(grams[:-1] * np.uint64(3) + texts.mix(words[n - 1 :]))
+        last = np.flatnonzero(place >= n - 1)
+        hashes.append(grams[last - (n - 1)])
+        lasts.append(last)
+    return np.concatenate(hashes), lasts, sizes
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,47 +49,49 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[order], codes, np.bincount(codes, minlength=len(keys))
 
 
-def _count(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    words, pairs, firsts = _ngrams(chunk)
-    keys, _, counts = _distinct(np.concatenate([words, pairs[_inside(firsts, len(words))]]))
-    return keys, counts
-
-
 def _others(totals: np.ndarray, codes: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Corpus counts of n-grams without those in the same text."""
     own, _ = pd.factorize(text * np.int64(len(totals) + 1) + codes)
     return totals[codes] - np.bincount(own)[own] if len(own) else np.empty(0)
 
 
-def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, order: int = 3) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_words, log_score and mean_log_score.
 
-    A word after another scores count(pair) / count(first) or, if no other
-    document has the pair, ``backoff`` times the word's share of all words. A
-    text's first word has its share alone, and a word found nowhere else counts
+    A word is scored after the ``order`` - 1 words before it, or as many as the
+    text has: count(those words and it) / count(those words). If no other document
+    has them together, the score is ``backoff`` times that after one word less. A
+    word after none has its share of all words, and one found nowhere else counts
     as half a word. Natural logarithms are summed over the text. Texts without
     words, NULL among them, have a sum of 0 and a NULL mean. Repeated rows are
     documents of their own and see each other.
     """
+
+    def count(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, _, counts = _distinct(_ngrams(chunk, order)[0])
+        return keys, counts
+
     chunks, buckets = in_chunks(docs)
-    totals = corpus_counts(chunks, buckets, _count)
+    totals = corpus_counts(chunks, buckets, count)
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        words, pairs, firsts = _ngrams(chunk)
-        sizes = np.diff(firsts)
+        hashes, lasts, sizes = _ngrams(chunk, order)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        inside = _inside(firsts, len(words))
-        _, codes, _ = _distinct(np.concatenate([words, pairs[inside]]))
+        _, codes, _ = _distinct(hashes)
         total = joined_data(counts, np.uint32).astype(np.float64)
-        word_codes, pair_codes = codes[: len(words)], codes[len(words) :]
-        single = _others(total, word_codes, text)
-        both = _others(total, pair_codes, text[1:][inside])
-        logs = np.log(np.maximum(single, 0.5) / max(corpus_words, 1))
-        after = np.flatnonzero(inside) + 1
-        seen = both > 0
-        logs[after] = np.where(
-            seen, np.log(np.maximum(both, 1) / np.maximum(single[after - 1], 1)), logs[after] + np.log(backoff)
-        )
+        edges = np.cumsum([len(last) for last in lasts])
+        levels = np.split(codes, edges[:-1])
+        shorter = _others(total, levels[0], text)
+        logs = np.log(np.maximum(shorter, 0.5) / max(corpus_words, 1))
+        for last, level in zip(lasts[1:], levels[1:]):
+            found = _others(total, level, text[last])
+            logs[last] = np.where(
+                found > 0,
+                np.log(np.maximum(found, 1) / np.maximum(shorter[last - 1], 1)),
+                logs[last] + np.log(backoff),
+            )
+            shorter = np.zeros(len(text))
+            shorter[last] = found
         sums = np.bincount(text, logs, len(sizes))
         means = np.divide(sums, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
         return pa.table(

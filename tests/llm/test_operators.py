@@ -189,7 +189,7 @@ def test_language_scores(docs, texts, empty):
     pairs = {i: Counter(zip(w, w[1:])) for i, w in words.items()}
     all_singles, all_pairs = sum(singles.values(), Counter()), sum(pairs.values(), Counter())
     total = all_singles.total()
-    for row in ngram_scores.score_documents(docs).collect():
+    for row in ngram_scores.score_documents(docs, order=2).collect():
         own, score = words[row.doc_id], 0.0
         for k, word in enumerate(own):
             single = max(all_singles[word] - singles[row.doc_id][word], 0.5) / total
@@ -203,6 +203,39 @@ def test_language_scores(docs, texts, empty):
     assert ngram_scores.score_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("settings", [{}, {"order": 1}, {"order": 5}])
+def test_language_scores_back_off_word_by_word(docs, texts, settings):
+    order = settings.get("order", 3)
+    words = {i: WORD.findall(t) for i, t in texts.items()}
+    counts = {
+        i: Counter(tuple(w[k : k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1))
+        for i, w in words.items()
+    }
+    everywhere, total = sum(counts.values(), Counter()), sum(map(len, words.values()))
+    for row in ngram_scores.score_documents(docs, **settings).collect():
+
+        def others(gram):
+            return everywhere[gram] - counts[row.doc_id][gram]
+
+        def share(gram):
+            if len(gram) == 1:
+                return max(others(gram), 0.5) / total
+            return others(gram) / others(gram[:-1]) if others(gram) else 0.4 * share(gram[1:])
+
+        own = words[row.doc_id]
+        score = sum(np.log(share(tuple(own[max(k - order + 1, 0) : k + 1]))) for k in range(len(own)))
+        assert row.log_score == pytest.approx(score, abs=1e-6)
+
+
+def test_common_pairs_in_a_senseless_order_score_lower(spark):
+    # Invented texts: the last one has only pairs that the others have.
+    rows = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_score for r in ngram_scores.score_documents(docs).collect()}
+    pairs = {r.doc_id: r.log_score for r in ngram_scores.score_documents(docs, order=2).collect()}
+    assert scores[4] < pairs[4]
+
+
 def test_packed_token_files(docs, texts, empty, tmp_path):
     from tokenizers import Tokenizer
 
