@@ -12,8 +12,25 @@ from pyspark.sql import functions as F
 from downfield.llm.texts import WHITE_SPACE
 
 SYMBOLS = "[#*$%&|<>]"
-# Labels of menu entries, and phrases of notices that sites put on every page.
-MENU = r"(?i)^\W*(home|menu|search|log ?in|sign ?(in|up)|next|previous|back to top|share|sitemap)\W*$"
+# Menu entries that no heading of a text would be, and those that tell a menu in company.
+_ENTRY = r"home|menu|search|log ?(?:in|out)|sign ?(?:in|up|out)|next|previous|back to top|share|sitemap"
+_LABEL = (
+    _ENTRY + r"|(?:our )?(?:products?|services|solutions|team|company)|about(?: us)?|contact(?: us)?|careers|jobs"
+    r"|blog|news|events|press|media|videos?|photos|gallery|shop|store|cart|checkout|wishlist|(?:my )?account"
+    r"|profile|settings|help|support|faqs?|forums?|community|pricing|plans|features|downloads?|docs"
+    r"|documentation|resources|partners|privacy|terms|legal|subscribe|newsletter|register|donate|archives?"
+    r"|categories|tags|facebook|twitter|instagram|linkedin|youtube|rss|and"
+)
+# Requests and marks that sites put around texts.
+_FRAGMENT = (
+    r"skip to (?:main |the )?(?:content|navigation)|(?:read|learn|show|see|view|load) (?:more|all|less)"
+    r"|continue reading|leave a (?:comment|reply)|(?:share|follow us|find us) on \w+|post a comment|reply|print"
+    r"|advertisement|sponsored|loading"
+)
+MENU = rf"(?i)^\W*(?:{_ENTRY}|{_FRAGMENT}|(?:{_LABEL})(?:\W+(?:{_LABEL}))+)\W*$"
+COPYRIGHT = r"(?i)^\W*(?:copyright|\(c\)|\u00a9)(?:\W|\(c\)|copyright)*(?:19|20)\d\d\b"
+# Bullets, numbers and marks that begin list items, headings and quotes.
+ITEM = r"^\s*(?:[-*+\u2022\u2013\u2014#>]+\s|\(?(?:\d{1,3}|[A-Za-z])[.)]\s|\d+(?:\.\d+)+\s)"
 NOTICES = (
     "javascript",
     "cookie",
@@ -28,6 +45,9 @@ NOTICES = (
 STOPS = ".!?:;,\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964"
 CLOSERS = " \r\"')]\u2019\u201d\u00bb"
 LONG_LINE = 200
+SHORT_LINE = 40
+# Short lines without an end that may stand together above a text, such as title and author.
+HEADINGS = 2
 _POSITION_BITS = 24
 
 
@@ -35,16 +55,42 @@ def _symbols(text: Column) -> Column:
     return F.regexp_count(text, F.lit(SYMBOLS))
 
 
+def _unfinished(line: Column) -> Column:
+    """Whether a line ends unlike a sentence or clause."""
+    return ~F.contains(F.lit(STOPS), F.right(F.rtrim(line, F.lit(CLOSERS)), F.lit(1)))
+
+
 def _line_passes(line: Column, max_symbols: float) -> Column:
-    """Whether a line with words reads like prose."""
+    """Whether a line with words, seen alone, reads like a part of a text."""
     small = F.lower(line)
     notice = F.lit(False)
     for phrase in NOTICES:
         notice = notice | F.contains(small, F.lit(phrase))
-    end = F.right(F.rtrim(line, F.lit(CLOSERS)), F.lit(1))
-    unfinished = (F.length(line) > LONG_LINE) & ~F.contains(F.lit(STOPS), end)
-    crowded = _symbols(line) > max_symbols * F.length(line)
-    return ~(notice | unfinished | crowded | ((F.length(line) < 40) & F.rlike(line, F.lit(MENU))))
+    long = (F.length(line) > LONG_LINE) & _unfinished(line)
+    # The mark of a list item or heading is no symbol of its text.
+    unmarked = F.regexp_replace(line, F.lit(ITEM), F.lit(""))
+    crowded = (_symbols(line) > max_symbols * F.length(line)) & (
+        _symbols(unmarked) > max_symbols * F.length(unmarked)
+    )
+    page = (F.length(line) <= LONG_LINE) & (F.rlike(line, F.lit(MENU)) | F.rlike(line, F.lit(COPYRIGHT)))
+    return ~(notice | long | crowded | page)
+
+
+def _is_label(line: Column) -> Column:
+    """Whether a line is short and neither ends like a sentence nor is a list item."""
+    return (F.length(line) < SHORT_LINE) & _unfinished(line) & ~F.rlike(line, F.lit(ITEM))
+
+
+def _without_loose_labels(lines: str, labels: str) -> Column:
+    """The lines but for labels that head no text: more labels, or nothing, come after them."""
+
+    def heads(i: Column) -> Column:
+        found = F.lit(False)
+        for k in range(1, HEADINGS + 1):
+            found = found | ~F.coalesce(F.get(labels, i + k), F.lit(True))
+        return found
+
+    return F.filter(lines, lambda line, i: ~F.get(labels, i) | heads(i))
 
 
 def _count_repeated(rows: DataFrame, span: int) -> DataFrame:
@@ -113,9 +159,11 @@ def judge_lines(
 ) -> DataFrame:
     """Counts and verdict per row of ``docs`` (doc_id, text).
 
-    A line with words fails when it is a menu entry, holds a notice that sites
-    put on every page, has more than ``max_symbols`` symbols per character, equals
-    an earlier line, or is long without ending like a sentence or clause.
+    A line with words fails when it consists of menu entries, is or holds a notice
+    that sites put on every page, has more than ``max_symbols`` symbols per
+    character, equals an earlier line, or doesn't end like a sentence or clause.
+    The last rule spares list items, headings (short lines with text below them)
+    and lines of middle length, which may be wrapped.
     ``clean_text`` has the lines that passed. ``kept`` is false when the others
     hold more than ``max_lost`` of the text's characters, and when the base rules
     fail: fewer than ``min_words`` words, or more than ``max_repeated`` of them in
@@ -140,17 +188,18 @@ def judge_lines(
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.array_distinct("lines").alias("own_lines"),
     )
+    passed = counted.withColumn(
+        "good_lines", F.filter("own_lines", lambda line: _line_passes(line, max_symbols))
+    ).withColumn("labels", F.transform("good_lines", _is_label))
     cleaned = _count_repeated(
-        counted.select(
+        passed.select(
             "doc_id",
             "n_words",
             "word_chars",
             "n_chars",
             "n_symbols",
             (F.size("lines") - F.size("own_lines")).cast("long").alias("n_dup_lines"),
-            F.array_join(F.filter("own_lines", lambda x: _line_passes(x, max_symbols)), "\n").alias(
-                "clean_text"
-            ),
+            F.array_join(_without_loose_labels("good_lines", "labels"), "\n").alias("clean_text"),
             "words",
         ),
         span=3,

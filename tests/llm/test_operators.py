@@ -448,3 +448,36 @@ def test_network_gradients():
             down = network.forward(x, there).sum()
             flat[at] += step
             assert (up - down) / (2 * step) == pytest.approx(slopes[name].reshape(-1)[at], abs=2e-3)
+
+
+def test_menus_and_page_fragments_go_and_texts_stay(spark):
+    # Invented pages.
+    clutter = [
+        "Home | Products | About us | Contact",
+        "Home About Contact Products Blog Careers",
+        "Skip to content",
+        "Read more",
+        "Copyright 2024 Example Inc",
+        "Garden chairs",
+        "Winter offers",
+        "Spare parts",
+    ]
+    prose = [
+        "A short history of bridges",
+        "By Ann Example",
+        "The first bridges were fallen trees.",
+        "Home is where we read more about them, and a line that was wrapped here",
+        "goes on below.",
+        "What a builder needs:",
+        "- rope",
+        "2. timber",
+        "* stone",
+        "News",
+        "Copyright law does not cover bridges.",
+    ]
+    pages = [clutter, prose, prose + clutter, clutter + ["Best sellers"] + prose]
+    docs = spark.createDataFrame([(i, "\n".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    clean = {r.doc_id: r.clean_text.split("\n") for r in line_rules.judge_lines(docs).collect()}
+    assert clean[0] == [""]
+    assert clean[1] == clean[2] == prose
+    assert set(clean[3]) >= set(prose) and not set(clean[3]) & set(clutter)
