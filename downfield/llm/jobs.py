@@ -16,6 +16,7 @@ from downfield.llm import (
     ngram_scores,
     passages,
     token_files,
+    token_links,
     toxicity,
     web_archive,
 )
@@ -96,3 +97,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = toxicity.train_on_labels(docs, _table(spark, folder, "labels"))
     return toxicity.score_toxicity(docs, model)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare how a byte-level and a piece vocabulary cut every document."""
+    return token_links.align_tokenizers(
+        _table(spark, folder, "documents"),
+        _tokenizer_file("byte_bpe_50k.json"),
+        _tokenizer_file("piece_bpe_32k.model"),
+    ).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared"
+    )
