@@ -15,10 +15,12 @@ from downfield.llm import (
     near_copies,
     ngram_scores,
     passages,
+    repeated_bytes,
     token_files,
     token_links,
     toxicity,
     web_archive,
+    whitening,
 )
 from downfield.session import prepare, run_dir
 
@@ -108,3 +110,20 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     ).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings along their eight strongest components.
+
+    A deviation beyond the range of long, as in very large tables, is NULL.
+    """
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove byte strings of 100 bytes that start earlier, and digest what is left."""
+    cleaned = repeated_bytes.remove_repeated_bytes(_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
