@@ -29,6 +29,8 @@ from downfield.llm.components import stored
 
 # The share of the threshold length that a seed takes.
 SEED_SHARE = 0.4
+# Bytes of text searched for anchors at once, which bounds the arrays held for it.
+SEARCHED_BYTES = 128 << 10
 # Answers about a context: new, seen earlier, or open.
 NEW, SEEN, OPEN = 0, 1, 2
 # The rank of a string that no other position has.
@@ -82,7 +84,11 @@ class _Chunk:
         self.data, self.offsets = texts.byte_column(pa.concat_arrays(self.rows.column("text").chunks))
         up, self.down = texts._Powers.upto(len(self.data) + 1)
         self.sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data + np.uint64(1)) * up[: len(self.data)], out=self.sums[1:])
+        terms = self.sums[1:]
+        terms[:] = self.data
+        terms += np.uint64(1)
+        terms *= up[: len(self.data)]
+        np.cumsum(terms, out=terms)
         self.level = 0
         self._find_contexts()
         self.pairs = _Pairs(self.seeds, self._prints(self.low, self.high + length) ^ self._shape())
@@ -103,7 +109,7 @@ class _Chunk:
         i, count = 0, len(self.offsets) - 1
         while i < count:
             begin = self.offsets[i]
-            j = int(np.searchsorted(self.offsets, begin + texts.SLICE_BYTES // 2, "right")) - 1
+            j = int(np.searchsorted(self.offsets, begin + SEARCHED_BYTES, "right")) - 1
             j = min(max(j, i + 1), count)
             size = self.offsets[j] - begin
             if size >= self.length:

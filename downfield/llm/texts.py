@@ -63,13 +63,15 @@ def byte_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about :data:`SLICE_BYTES`."""
+def slices(
+    batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each piece hold about ``size`` bytes."""
     for batch in batches:
         _, offsets = byte_column(batch.column(text))
         begin = 0
         while begin < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end

@@ -15,10 +15,13 @@ frequent ones.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -29,7 +32,10 @@ from downfield.llm import chunks, texts
 from downfield.llm.components import stored
 
 # Distinct spans whose encodings a task remembers for each tokenizer.
-CACHED_SPANS = 400_000
+CACHED_SPANS = 1_200_000
+# Spans encoded, and bytes of text aligned, at once. Both bound the memory of a task.
+ENCODED_SPANS = 4096
+ALIGNED_BYTES = 512 << 10
 # Stands for a span whose tokens don't give its bytes back.
 _BROKEN = np.uint32(0xFFFFFFFF)
 _SCRAMBLE = 0x9E3779B1
@@ -69,24 +75,53 @@ class Csr:
         return rows[first], columns[first]
 
 
+class _SpanCache(texts.EncodingCache):
+    """An encoding cache whose ``encode`` gives all ids in a row and the number for each span."""
+
+    def _learn(self, keys: np.ndarray, spans: list[bytes]) -> None:
+        if len(self.keys) + len(keys) > self.limit:
+            self._clear()
+        ids, counts = self.encode(spans)
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
+        self.keys, self.begins = keys[order], begins[order]
+        self.counts = np.concatenate([self.counts, counts])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class _Vocabulary:
     """A tokenizer's tokens as bytes, with its encoder for spans that begin with a space."""
 
-    def __init__(self, tokens: list[bytes], encode):
+    def __init__(self, tokens: list[bytes], encode: Callable[[list[bytes]], list[list[int]]]):
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-
-        def checked(spans: list[bytes]) -> list[np.ndarray]:
-            return [
-                np.array(ids, np.uint32)
-                if b"".join(map(tokens.__getitem__, ids)) == span
-                else np.full(1, _BROKEN)
-                for span, ids in zip(spans, encode([span.decode() for span in spans]))
-            ]
-
-        self.cache = texts.EncodingCache(checked, CACHED_SPANS)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.encode = encode
+        self.cache = _SpanCache(self._checked, CACHED_SPANS)
+
+    def _checked(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the spans; those of a span that they don't give back are marked as broken."""
+        found = []
+        for at in range(0, len(spans), ENCODED_SPANS):
+            found += self.encode(spans[at : at + ENCODED_SPANS])
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
+        given = np.frombuffer(b"".join(spans), np.uint8)
+        sizes = np.fromiter(map(len, spans), np.int64, len(spans))
+        back = self.bytes[texts.ranges(self.begins[ids], self.sizes[ids])]
+        back_sizes = np.diff(_upto(self.sizes[ids])[_upto(counts)])
+        broken = back_sizes != sizes
+        # Compare span by span: from the first one of another size on, bytes are shifted.
+        both = ~broken
+        same = given[np.repeat(both, sizes)] == back[np.repeat(both, back_sizes)]
+        broken[both] = np.diff(_upto(~same)[_upto(sizes[both])]) > 0
+        ids[np.repeat(broken, counts)] = _BROKEN
+        return ids, counts
 
 
 def _byte_level(path: str) -> _Vocabulary:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     # Byte-level vocabularies write printable bytes as they are and the others from U+0100 on.
@@ -96,9 +131,18 @@ def _byte_level(path: str) -> _Vocabulary:
     tokens = [b""] * tokenizer.get_vocab_size()
     for token, number in tokenizer.get_vocab().items():
         tokens[number] = bytes(byte_of.get(c, 0) for c in token)
-    return _Vocabulary(
-        tokens, lambda spans: [e.ids for e in tokenizer.encode_batch(spans, add_special_tokens=False)]
-    )
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+
+    def encode(spans: list[bytes]) -> list[list[int]]:
+        # One call for many spans is faster; a span that ends in white space ends its call.
+        closed = [0x20 < span[-1] < 0x7F for span in spans]
+        edges = [0, *(i for i, after in enumerate(closed[:-1], 1) if not after), len(spans)]
+        joined = [b"".join(spans[a:b]).decode() for a, b in zip(edges, edges[1:])]
+        ids = [i for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids]
+        upto = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(span) for span in spans]), "left") + 1
+        return [ids[a:b] for a, b in zip([0, *upto.tolist()], upto.tolist())]
+
+    return _Vocabulary(tokens, encode)
 
 
 def _pieces(path: str) -> _Vocabulary:
@@ -111,9 +155,9 @@ def _pieces(path: str) -> _Vocabulary:
     tokens = [as_bytes(model.id_to_piece(i)) for i in range(model.get_piece_size())]
     space = [model.piece_to_id("▁")]
 
-    def encode(spans: list[str]) -> list[list[int]]:
+    def encode(spans: list[bytes]) -> list[list[int]]:
         # The model adds the leading space itself, but not to an empty text.
-        found = model.encode([span[1:] for span in spans], num_threads=1)
+        found = model.encode([span[1:].decode() for span in spans], num_threads=1)
         return [ids or space for ids in found]
 
     return _Vocabulary(tokens, encode)
@@ -132,9 +176,10 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     Neither has a token that goes on from a printable ASCII character to a space.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    inner = np.flatnonzero(visible[:-1] & (data[1:] == 0x20)) + 1
-    return np.union1d(inner, offsets)
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & (data[1:] == 0x20)
+    edges[offsets] = True
+    return np.flatnonzero(edges)
 
 
 class _Digits:
@@ -184,11 +229,11 @@ class _Aligner:
         ids, counts = vocabulary.cache(data, cuts[:-1], cuts[1:])
         return ids, _upto(counts)[np.searchsorted(cuts, offsets)]
 
-    def __call__(self, column: pa.Array) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
-        """Counts and group digests per text, the links' id pairs, and where each text's links end."""
+    def __call__(self, column: pa.Array) -> tuple[dict[str, np.ndarray], list[str], np.ndarray]:
+        """Counts and group digests per text, and the id pairs of all links."""
         data, offsets = _padded(column)
         rows = len(offsets) - 1
-        cuts = _cuts(data, offsets) if len(data) else np.zeros(1, np.int64)
+        cuts = _cuts(data, offsets)
         (a, first_a), (b, first_b) = (self._tokens(v, data, cuts, offsets) for v in (self.a, self.b))
         broken = np.zeros(rows, bool)
         for ids, first in ((a, first_a), (b, first_b)):
@@ -199,10 +244,10 @@ class _Aligner:
 
         rows_a, rows_b = Csr.spans(self.a.sizes[a]), Csr.spans(self.b.sizes[b])
         link_a, link_b = rows_a @ rows_b.transposed_spans()
-        _, ends_a, ends_b = np.intersect1d(
-            rows_a.starts[1:], rows_b.starts[1:], assume_unique=True, return_indices=True
-        )
-        ends_a, ends_b = ends_a + 1, ends_b + 1
+        at_a, at_b = (np.zeros(rows_a.starts[-1] + 1, bool) for _ in "ab")
+        at_a[rows_a.starts[1:]], at_b[rows_b.starts[1:]] = True, True
+        ends_a = np.flatnonzero(at_b[rows_a.starts[1:]]) + 1
+        ends_b = np.flatnonzero(at_a[rows_b.starts[1:]]) + 1
         group_upto = np.searchsorted(ends_a, first_a, "right")
         link_upto = np.searchsorted(link_a, first_a)
         # Row sums of the product of group incidences: tokens of A times tokens of B in a group.
@@ -221,7 +266,7 @@ class _Aligner:
             "n_shared": np.diff(shared[group_upto]),
         }
         scrambled = b[link_b].astype(np.uint64) * np.uint64(_SCRAMBLE) & np.uint64(0xFFFFFFFF)
-        return counts, digests, scrambled << np.uint64(32) | a[link_a], link_upto
+        return counts, digests, scrambled << np.uint64(32) | a[link_a]
 
 
 _DOCUMENTS = "doc_id: array<bigint>, groups_sha256: array<string>, " + ", ".join(
@@ -247,12 +292,19 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(byte_level_file, piece_file)
         for batch in texts.slices(batches, "text"):
-            counts, digests, links, _ = aligner(batch.column("text"))
-            pairs, codes, totals = np.unique(links, return_inverse=True, return_counts=True)
+            parts = [aligner(part.column("text")) for part in texts.slices(iter([batch]), "text", ALIGNED_BYTES)]
+            counts = {name: np.concatenate([part[0][name] for part in parts]) for name in parts[0][0]}
+            digests = pa.array([digest for part in parts for digest in part[1]], pa.string())
+            codes, pairs = pd.factorize(np.concatenate([part[2] for part in parts]))
+            order = np.argsort(pairs)
+            place = np.empty(len(pairs), np.uint32)
+            place[order] = np.arange(len(pairs))
             packed = {
-                "pairs": pairs, "totals": totals.astype(np.uint32), "codes": codes.astype(np.uint32)
+                "pairs": pairs[order],
+                "totals": np.bincount(codes, minlength=len(pairs))[order].astype(np.uint32),
+                "codes": place[codes],
             }
-            columns = {"doc_id": batch.column("doc_id"), "groups_sha256": pa.array(digests, pa.string())}
+            columns = {"doc_id": batch.column("doc_id"), "groups_sha256": digests}
             columns |= {name: pa.array(values) for name, values in counts.items()}
             yield pa.RecordBatch.from_pydict(
                 {name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()}
