@@ -17,6 +17,8 @@ back. The wide rows are shuffled once, as a plain window would.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ def rank_copies(
     """
     tiebreak = list(tiebreak or [])
     content = list(content or [c for c in df.columns if c not in tiebreak])
-    digest = F.xxhash64(*[F.col(c) for c in content])
+    # The hash skips NULLs, so where they lie is hashed beside the values.
+    digest = F.xxhash64(*[F.col(c) for c in content], F.array(*[F.col(c).isNull() for c in content]))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets)) if tiebreak else F.lit(0)
     staged = df.withColumns({"__h": digest}).withColumns({
         "__hb": F.pmod(F.col("__h"), F.lit(buckets)).cast("int"),
@@ -132,3 +135,21 @@ def rank_by_order(
     position = F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")
     ranked = _null_safe_join(local, starts, group).withColumn(rank_col, position.cast("int"))
     return ranked.drop("__pb", "__local", "__offset")
+
+
+def rank_where_repeated(
+    df: DataFrame, keys: list[str], rank: Callable[[DataFrame], DataFrame], rank_col: str = "key_rank"
+) -> DataFrame:
+    """``df`` plus ``rank_col``: 1 for a key of its own, else what ``rank`` gives the copies.
+
+    The repeated keys are found by counting key columns alone. Rows of other keys,
+    nearly all in most tables, are neither hashed nor shuffled.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = counts.where("__copies > 1").checkpoint(eager=True)
+    if repeated.isEmpty():
+        return df.withColumn(rank_col, F.lit(1))
+    marked = _null_safe_join(df, broadcast_if_small(repeated), keys)
+    single = marked.where(F.col("__copies").isNull()).drop("__copies").withColumn(rank_col, F.lit(1))
+    copies = rank(marked.where(F.col("__copies").isNotNull()).drop("__copies"))
+    return single.unionByName(copies)

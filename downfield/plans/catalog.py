@@ -106,20 +106,18 @@ class FootballTables:
     # -- clean tables --------------------------------------------------------
 
     def _classified(self, name: str, dataset: str, spec: quality.CurationSpec) -> DataFrame:
-        """The ranked, classified newest snapshot of one table, built once.
+        """The ranked, classified newest snapshot of one table, judged once.
 
         Every clean, quarantine and gold table of a dataset reads this one
-        classification. With ``materialize`` it is checkpointed on first use
-        (to the session's reliable checkpoint folder), so a plan that reaches
-        it through several branches (a report needs plays via the fact, the
-        franchise dimension and the team totals) ranks the snapshot once.
+        classification. With ``materialize`` its verdicts are stored on first use
+        (see :func:`downfield.operators.quality.classify_once`), so a plan that
+        reaches it through several branches ranks the snapshot once and still
+        reads only the columns it needs.
         """
         key = f"__classified_{name}"
         if key not in self._tables:
-            classified = quality.classify(self.raw(dataset), spec)
-            if self.materialize:
-                classified = classified.checkpoint(eager=True)
-            self._tables[key] = classified
+            judge = quality.classify_once if self.materialize else quality.classify
+            self._tables[key] = judge(self.raw(dataset), spec)
         return self._tables[key]
 
     def _spec_and_dataset(self, kind: str) -> tuple[quality.CurationSpec, str]:
@@ -132,15 +130,11 @@ class FootballTables:
         return silver.TEAMS_SPEC, "teams"
 
     def checkpoint_classification(self, kind: str) -> None:
-        """Compute one table's classification once and cut its lineage.
-
-        The copy lives in the session's checkpoint folder, so the clean table
-        and its quarantine read it instead of ranking the snapshot twice.
-        """
+        """Judge one table's rows now, so that later plans find the verdicts stored."""
         spec, dataset = self._spec_and_dataset(kind)
         key = f"__classified_{kind}"
         if key not in self._tables or not self.materialize:
-            self._tables[key] = quality.classify(self.raw(dataset), spec).checkpoint(eager=True)
+            self._tables[key] = quality.classify_once(self.raw(dataset), spec)
 
     def _plays_spec(self) -> quality.CurationSpec:
         return silver.plays_spec(self["silver_teams"])

@@ -220,7 +220,7 @@ def curate_table(
     t = tables(spark, root)
     columns = CURATED_PARTICIPATION_COLUMNS if spec is None else ["*"]
     spec = spec or personnel.participation_spec(t["silver_teams"])
-    classified = quality.classify(t.raw(dataset), spec).checkpoint(eager=True)
+    classified = quality.classify_once(t.raw(dataset), spec)
     clean = quality.clean_rows(classified, spec)
     parts = {
         "clean": clean,
