@@ -28,9 +28,9 @@ def scrimmage_flag() -> Column:
 def explosive_flag() -> Column:
     """``is_explosive``: 20+ yards on a dropback or 10+ on a designed run.
 
-    A play is considered unless it is known not to be scrimmage, so a play with
-    a NULL ``play_type`` (and no two-point try) can be explosive. Scrambles
-    are dropbacks (``pass = 1``) and are held to the 20-yard bar.
+    Only plays known to be no scrimmage plays are ruled out; an unknown
+    ``play_type`` still counts. The yards needed follow from ``pass`` and ``rush``
+    alone.
     """
     known_not_scrimmage = F.coalesce(~is_scrimmage(), F.lit(False))
     gain = (

@@ -19,6 +19,9 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # Rows a lookup may have and still be broadcast when the estimate is too coarse.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Codes that a lookup map may hold.
+CODE_LIMIT = 10_000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` in bytes (no job is run)."""
@@ -50,17 +53,15 @@ def conform_ids(
     lookup_key: str = "team_abbr",
     lookup_value: str = "team_id",
 ) -> DataFrame:
-    """Add, for each ``code column -> id column``, the id whose key equals the code.
+    """Translate codes: for each ``code column -> id column``, the id that the lookup gives.
 
-    Left joins: an unmatched or NULL code gets a NULL id and the row count
-    never changes, provided ``lookup_key`` is unique in ``lookup``.
+    The lookup becomes one map, which a scalar subquery hands to the scan, so any
+    number of code columns is translated in one projection without a join. That
+    suits lists of codes; more than :data:`CODE_LIMIT` of them are an error. Unknown
+    and NULL codes get a NULL id.
     """
-    pairs = broadcast_if_small(lookup.select(lookup_key, lookup_value))
-    for code_col, id_col in columns.items():
-        side = pairs.select(
-            F.col(lookup_key).alias(f"__{id_col}_key"), F.col(lookup_value).alias(id_col)
-        )
-        df = df.join(side, df[code_col] == side[f"__{id_col}_key"], "left").drop(
-            f"__{id_col}_key"
-        )
-    return df
+    if not row_count_at_most(lookup, CODE_LIMIT):
+        raise ValueError(f"more than {CODE_LIMIT} codes: join the table instead")
+    entries = lookup.where(F.col(lookup_key).isNotNull()).groupBy(lookup_key).agg(F.min(lookup_value).alias("id"))
+    codes = entries.agg(F.map_from_entries(F.collect_list(F.struct(lookup_key, "id")))).scalar()
+    return df.withColumns({found: F.try_element_at(codes, F.col(code)) for code, found in columns.items()})
