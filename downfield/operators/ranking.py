@@ -22,10 +22,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from downfield.operators.lookups import broadcast_if_small
+from downfield.operators.lookups import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 DEFAULT_BUCKETS = 16
 
+# Rows of one key that a single task may sort.
+SORTED_COPIES = 50_000
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     """Left join on ``cols`` treating NULL as equal to NULL."""
@@ -45,6 +48,7 @@ def rank_copies(
     tiebreak: list[str] | None = None,
     rank_col: str = "key_rank",
     buckets: int = DEFAULT_BUCKETS,
+    most_copies: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``rank_col``: 1..n over the rows of each key.
 
@@ -62,6 +66,9 @@ def rank_copies(
     ``buckets`` rows per key), plus rows of earlier groups within the same
     content bucket. Only nonzero offsets, which exist only for repeated keys,
     are joined back to the wide rows.
+
+    Where no key has more than :data:`SORTED_COPIES` rows, as ``most_copies`` may
+    tell, each key is simply sorted, which gives the same ranks.
     """
     tiebreak = list(tiebreak or [])
     content = list(content or [c for c in df.columns if c not in tiebreak])
@@ -73,6 +80,9 @@ def rank_copies(
         "__pb": spread.cast("int"),
     })
     group = [*keys, "__hb", "__h", "__pb"]
+    if most_copies is not None and most_copies <= SORTED_COPIES:
+        whole = Window.partitionBy(*keys).orderBy("__hb", "__h", "__pb", *tiebreak)
+        return staged.withColumn(rank_col, F.row_number().over(whole)).drop("__h", "__hb", "__pb")
     local = staged.withColumn(
         "__local",
         F.row_number().over(Window.partitionBy(*group).orderBy(*[F.col(c) for c in tiebreak] or [F.lit(0)])),
@@ -138,18 +148,21 @@ def rank_by_order(
 
 
 def rank_where_repeated(
-    df: DataFrame, keys: list[str], rank: Callable[[DataFrame], DataFrame], rank_col: str = "key_rank"
+    df: DataFrame, keys: list[str], rank: Callable[[DataFrame, int], DataFrame], rank_col: str = "key_rank"
 ) -> DataFrame:
     """``df`` plus ``rank_col``: 1 for a key of its own, else what ``rank`` gives the copies.
 
     The repeated keys are found by counting key columns alone. Rows of other keys,
-    nearly all in most tables, are neither hashed nor shuffled.
+    nearly all in most tables, are neither hashed nor shuffled. ``rank`` gets the
+    copies and the number of rows of the most frequent key.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
     repeated = counts.where("__copies > 1").checkpoint(eager=True)
-    if repeated.isEmpty():
+    found = repeated.agg(F.count("*").alias("keys"), F.max("__copies").alias("most")).first()
+    if not found["keys"]:
         return df.withColumn(rank_col, F.lit(1))
-    marked = _null_safe_join(df, broadcast_if_small(repeated), keys)
+    side = F.broadcast(repeated) if found["keys"] <= BROADCAST_ROW_LIMIT else repeated
+    marked = _null_safe_join(df, side, keys)
     single = marked.where(F.col("__copies").isNull()).drop("__copies").withColumn(rank_col, F.lit(1))
-    copies = rank(marked.where(F.col("__copies").isNotNull()).drop("__copies"))
+    copies = rank(marked.where(F.col("__copies").isNotNull()).drop("__copies"), found["most"])
     return single.unionByName(copies)

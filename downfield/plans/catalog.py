@@ -68,6 +68,8 @@ class FootballTables:
         self._source = source
         self.seasons = seasons
         self.materialize = materialize
+        # The scopes that a refresh built this catalog for.
+        self.built_for: list[str] | None = None
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -120,21 +122,10 @@ class FootballTables:
             self._tables[key] = judge(self.raw(dataset), spec)
         return self._tables[key]
 
-    def _spec_and_dataset(self, kind: str) -> tuple[quality.CurationSpec, str]:
-        if kind == "plays":
-            return self._plays_spec(), "pbp"
-        if kind == "games":
-            return self._games_spec(), "schedules"
-        if kind == "players":
-            return silver.PLAYERS_SPEC, "players"
-        return silver.TEAMS_SPEC, "teams"
-
-    def checkpoint_classification(self, kind: str) -> None:
-        """Judge one table's rows now, so that later plans find the verdicts stored."""
-        spec, dataset = self._spec_and_dataset(kind)
-        key = f"__classified_{kind}"
-        if key not in self._tables or not self.materialize:
-            self._tables[key] = quality.classify_once(self.raw(dataset), spec)
+    def spec(self, kind: str) -> quality.CurationSpec:
+        """The rules of the clean plays, games, players or teams."""
+        own = {"players": silver.PLAYERS_SPEC, "teams": silver.TEAMS_SPEC}
+        return own.get(kind) or getattr(self, f"_{kind}_spec")()
 
     def _plays_spec(self) -> quality.CurationSpec:
         return silver.plays_spec(self["silver_teams"])

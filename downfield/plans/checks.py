@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from downfield.operators import quality
 from downfield.operators.quality import REASONS
 from downfield.operators.snapshots import latest_snapshot, previous_versions
 
@@ -46,6 +47,34 @@ def row_accounting(spark: SparkSession, tables) -> DataFrame:
     return out.withColumn("balanced", total == F.col("snapshot_rows"))
 
 
+def quarantine_alerts(tables, max_rise: float = 0.01) -> DataFrame:
+    """The share of rejected rows in every snapshot landed, and whether it jumped.
+
+    All snapshots of a table are classified at once, each by itself. ``alert`` is set
+    where the share exceeds that of the same scope's snapshot before by more than
+    ``max_rise``; before the first one, no rejected row is expected.
+    """
+    parts = []
+    for name, (dataset, per, _, _) in CLEAN_TABLES.items():
+        spec = tables.spec(name)
+        rows = quality.apply_blanks(quality.drop_lineage(tables.raw(dataset)), spec.blanks)
+        judged = quality.classify_rows(rows, spec, within=[*per, "ingest_date"])
+        season = F.col("season") if per else F.lit(None)
+        parts.append(
+            judged.groupBy(season.cast("int").alias("season"), "ingest_date")
+            .agg(
+                F.count("*").alias("snapshot_rows"),
+                *[F.count_if(F.col("quarantine_reason") == r).alias(r) for r in REASONS],
+            )
+            .select(F.lit(name).alias("table_name"), "*")
+        )
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    share = reduce(lambda a, b: a + b, map(F.col, REASONS)) / F.col("snapshot_rows")
+    before = F.lag("rejected_share").over(Window.partitionBy("table_name", "season").orderBy("ingest_date"))
+    shares = counts.withColumn("rejected_share", share).withColumn("previous_share", F.coalesce(before, F.lit(0.0)))
+    return shares.withColumn("alert", F.col("rejected_share") - F.col("previous_share") > max_rise)
+
+
 def league_balance(team_season: DataFrame) -> DataFrame:
     """Per season and season type: offense totals over all teams against defense totals."""
     pairs = [("off_plays", "def_plays"), ("off_epa", "def_epa"), ("off_yards", "def_yards"),

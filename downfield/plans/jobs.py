@@ -8,12 +8,15 @@ bronze tables or publish tables work in a fresh folder below the session's
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.operators import quality
 from downfield.operators.scatter import NoPointsError
-from downfield.plans import checks, ingest, personnel, reports
+from downfield.operators.scatter import scatter_points as points_of
+from downfield.plans import checks, history, identity, ingest, personnel, reports
 from downfield.plans.catalog import FootballTables, read_with_positions
 from downfield.plans.refresh import full_refresh as refresh_all
 from downfield.session import run_dir
@@ -375,6 +378,57 @@ def reconcile_published_stats(spark: SparkSession, root: str) -> DataFrame:
     return checks.reconcile_published_stats(nextgen, t["agg_player_game"], t["agg_player_season"])
 
 
+def quarantine_alerts(spark: SparkSession, root: str, max_rise: float = 0.01) -> DataFrame:
+    """Share of rejected rows in every snapshot landed, with jumps flagged."""
+    return checks.quarantine_alerts(tables(spark, root), max_rise)
+
+
+def team_season_history(spark: SparkSession, root: str) -> DataFrame:
+    """Team season figures as they stood after every pull of plays."""
+    t = tables(spark, root)
+    histories = [t.raw(name) for name in ("pbp", "schedules", "teams")]
+    specs = [replace(t.spec("plays"), derive=None), replace(t.spec("games"), derive=None), t.spec("teams")]
+    return history.team_season_history(*histories, *specs)
+
+
+def _player_links(t: FootballTables) -> DataFrame:
+    return identity.link_player_ids(*(t.raw(name) for name in ("pfr_advstats", "players", "pbp", "participation")))
+
+
+def link_player_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The player that each id of the advanced stats stands for, by name and shared games."""
+    return _player_links(tables(spark, root))
+
+
+def player_season_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Play-based totals, advanced stats and tracking stats of every player season."""
+    t = tables(spark, root)
+    return identity.player_season_profile(
+        t["agg_player_season"], t.raw("pfr_advstats"), t.raw("nextgen_stats"), _player_links(t)
+    )
+
+
+WIND_AND_POINTS = "SELECT game_id, wind, total FROM dim_game WHERE is_completed"
+
+
+def scatter_points(
+    spark: SparkSession, root: str, sql: str | None = None, x: str = "wind", y: str = "total",
+    label: str | None = "game_id", on_top: str | None = "total", warehouse: str | None = None, **settings,
+) -> DataFrame:
+    """SQL over the published tables as scatter data; by default wind against points scored.
+
+    ``warehouse`` is the folder of an earlier refresh, whose tables are read as they
+    are. Without it, the tables that the SQL may name are published first. ``settings``
+    go to :func:`downfield.operators.scatter.scatter_points`.
+    """
+    if warehouse is None and sql is None:
+        warehouse = run_dir(spark, "scatter_points")
+        store = TableStore(spark, f"{warehouse}/tables")
+        store.publish([store.write_version("dim_game", tables(spark, root)["dim_game"])[1]])
+    rows = sql_over_gold(spark, root, sql or WIND_AND_POINTS, {}, warehouse)
+    return points_of(rows, x, y, label, on_top, **settings)
+
+
 def sql_over_gold(
     spark: SparkSession,
     root: str,

@@ -1,31 +1,32 @@
 """Refreshing every clean, quarantine, dimension, fact and aggregate table.
 
-A refresh appends unread landed files to bronze, then rebuilds the clean and
-gold tables from bronze in dependency order. Each table is written to a new
-version folder and published only when complete; later tables read the
-published copy, so no table is computed twice and lineage stays short.
-Rebuilding (rather than merging) is what lets deletions in a newer snapshot
-propagate.
+A refresh appends unread landed files to bronze, then brings the clean and gold
+tables up to date in dependency order. Tables with a season are published season
+by season, and only seasons whose sources changed are rebuilt. A rebuilt
+season is replaced as a whole, which lets deletions in a newer snapshot
+propagate. New versions are published together once all are complete; later
+tables read the written copy, so no table is computed twice.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downfield.plans import ingest
 from downfield.plans.catalog import REFRESH_ORDER, FootballTables
+from downfield.plans.gold import PLAYER_DISPLAY, TEAM_DISPLAY
 from downfield.sources.layout import land_history
-from downfield.sources.store import TableStore
+from downfield.sources.store import WHOLE, TableStore, scope_of
 from downfield.streaming.bronze import loaded_batches
 
 # Raw datasets the clean and gold tables are built from.
 REFRESH_DATASETS = ["pbp", "schedules", "players", "teams"]
 
-# Clean tables whose classification feeds two outputs.
-_CLASSIFIED = {"silver_teams": "teams", "silver_players": "players", "silver_plays": "plays", "silver_games": "games"}
-
 # What each published table is built from: raw datasets (through bronze) and
 # other tables. A table is rebuilt when anything upstream changed.
 UPSTREAM = {
@@ -57,73 +58,154 @@ WARNING_TABLES = ["play_warnings", "game_warnings"]
 
 TABLES = [*REFRESH_ORDER, *WARNING_TABLES]
 
-
-def source_datasets(name: str) -> set[str]:
-    """The raw datasets that a table is built from, directly or through other tables."""
-    found: set[str] = set()
-    for upstream in UPSTREAM[name]:
-        found |= source_datasets(upstream) if upstream in UPSTREAM else {upstream}
-    return found
+# A clean table and its quarantine come from one classification.
+CLASSIFIED_TOGETHER = [
+    ("silver_teams", "teams_quarantine"),
+    ("silver_players", "players_quarantine"),
+    ("silver_plays", "plays_quarantine"),
+    ("silver_games", "games_quarantine"),
+]
+
+# Tables published as a whole; all others have a season and are published by it.
+WHOLE_TABLES = [
+    "silver_teams", "teams_quarantine", "silver_players", "players_quarantine",
+    "dim_team", "dim_player", *WARNING_TABLES,
+]
+
+# Datasets with a snapshot per season, and columns that other tables take from whole tables.
+SEASONAL_DATASETS = ["pbp", "schedules"]
+SHARED_COLUMNS = {
+    "silver_teams": ["team_abbr", "team_id"],
+    "dim_player": ["player_id", *(c for c in PLAYER_DISPLAY if c != "team_abbr")],
+    "dim_team": ["team_id", *TEAM_DISPLAY],
+}
 
 
-def current_marks(loaded: dict[str, int], seasons: list[int] | None) -> dict[str, str]:
-    """What each table would be built from now: the bronze batches of its datasets, and the scope."""
-    scope = "all" if seasons is None else ",".join(map(str, sorted(seasons)))
-    return {
-        name: ";".join(f"{d}={loaded[d]}" for d in sorted(source_datasets(name))) + f";seasons={scope}"
-        for name in TABLES
-    }
+def season_marks(bronze: DataFrame) -> dict[str, str]:
+    """Scope of each season -> the newest snapshot that bronze holds of it, with its rows."""
+    counts = bronze.groupBy(scope_of("season").alias("scope"), "ingest_date").count()
+    newest = counts.groupBy("scope").agg(F.max(F.struct("ingest_date", "count")).alias("newest"))
+    return {row["scope"]: f"{row['newest'][0]}/{row['newest'][1]}" for row in newest.collect()}
+
+
+def _content_mark(name: str, df: DataFrame) -> str:
+    """A digest of the columns that other tables take from ``df``, whatever their row order."""
+    columns = [c for c in SHARED_COLUMNS.get(name, df.columns) if c in df.columns]
+    row = F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns]))
+    return str(df.agg(F.sum(row.cast("decimal(38,0)")), F.count("*")).first())
+
+
+def _digest(parts: list[str]) -> str:
+    return hashlib.sha256(";".join(parts).encode()).hexdigest()[:32]
+
+
+class _Refresh:
+    """One refresh: which scopes of which tables are stale, and their rebuilding."""
+
+    def __init__(self, spark: SparkSession, source, store: TableStore, loaded: dict[str, int], seasons):
+        self.spark, self.source, self.store, self.seasons = spark, source, store, seasons
+        self.published = store.published()
+        in_scope = "all" if seasons is None else ",".join(map(str, sorted(seasons)))
+        # What each dataset or table is at: by season, or under WHOLE for all of it.
+        self.marks = {name: {WHOLE: f"{in_scope}/{batches}"} for name, batches in loaded.items()}
+        for name in SEASONAL_DATASETS:
+            self.marks[name] |= season_marks(source(name))
+        self.scopes = sorted(set().union(*(self.marks[name] for name in SEASONAL_DATASETS)) - {WHOLE})
+        self.entries: dict[str, list[tuple]] = {}
+        self.rebuilt: list[tuple] = []
+
+    def _wanted(self, name: str) -> dict[str, str]:
+        """The marks that the table's scopes should have."""
+        if name in WHOLE_TABLES:
+            return {WHOLE: _digest([self.marks[u][WHOLE] for u in UPSTREAM[name]])}
+        in_scope = "all" if self.seasons is None else str(sorted(self.seasons))
+        return {
+            scope: _digest([in_scope, *(
+                self.marks[u].get(scope, "none") if u in SEASONAL_DATASETS or u not in WHOLE_TABLES
+                else self.marks[u]["content"] for u in UPSTREAM[name]
+            )])
+            for scope in self.scopes
+        }
+
+    def _tables(self, name: str, scopes: list[str] | None) -> FootballTables:
+        """A catalog that sees the written upstream tables, of some seasons only if given."""
+
+        def source(dataset: str) -> DataFrame:
+            rows = self.source(dataset)
+            return rows if scopes is None or dataset not in SEASONAL_DATASETS else rows.where(scope_of("season").isin(scopes))
+
+        tables = FootballTables(source, self.seasons)
+        for upstream in UPSTREAM[name]:
+            if upstream in self.entries:
+                tables.put(upstream, self.store.open(self.entries[upstream], scopes))
+        return tables
+
+    def build(self, names: tuple[str, ...]) -> None:
+        """Bring tables up to date that share a classification, or one table alone."""
+        classified = None
+        for name in names:
+            wanted = self._wanted(name)
+            old = {entry["scope"]: entry for entry in self.published.get(name, [])}
+            stale = {scope: mark for scope, mark in wanted.items() if scope not in old or old[scope]["mark"] != mark}
+            current = [tuple(entry) for scope, entry in old.items() if scope not in stale]
+            if stale and name in WHOLE_TABLES:
+                classified = classified or self._tables(name, None)
+                _, entry = self.store.write_version(name, classified[name], stale[WHOLE])
+                new = [entry]
+            elif stale:
+                # A quarantine reuses the verdicts of its clean table, stale in the same seasons.
+                if classified is None or classified.built_for != sorted(stale):
+                    classified = self._tables(name, sorted(stale))
+                    classified.built_for = sorted(stale)
+                new = self.store.write_scopes(name, classified[name], "season", stale)
+            else:
+                new = []
+            self.rebuilt += new
+            self.entries[name] = current + new
+            self.marks[name] = dict(wanted)
+            self.marks[name][WHOLE] = _digest([f"{s}={m}" for s, m in sorted(wanted.items())])
+            if name in SHARED_COLUMNS:
+                self.marks[name]["content"] = _content_mark(name, self.store.open(self.entries[name]))
 
 
 def rebuild(
-    spark: SparkSession, tables: FootballTables, store: TableStore, marks: dict[str, str]
+    spark: SparkSession, source, store: TableStore, loaded: dict[str, int], seasons: list[int] | None
 ) -> list[tuple[str, int]]:
-    """Write every table whose published version has another mark; (table_name, rows) for all.
+    """Rebuild what has changed since the published versions; (table_name, rows) for all tables.
 
     Tables that don't need each other are written side by side. The new versions
     are published together at the end, so readers never see tables of two
     refreshes, and a run that stops earlier leaves the old ones with their old
     marks for the next run to replace.
     """
-    published, old = store.published(), store.marks()
-    rows: dict[str, int] = {}
-    entries: list[tuple] = []
-    for name in TABLES:
-        if old.get(name) == marks[name]:
-            path, rows[name] = published[name]
-            tables.put(name, spark.read.parquet(path))
-    waiting = [name for name in TABLES if name not in rows]
+    refresh = _Refresh(spark, source, store, loaded, seasons)
+    waiting = [*CLASSIFIED_TOGETHER, *((name,) for name in TABLES if name not in chain(*CLASSIFIED_TOGETHER))]
     with ThreadPoolExecutor(max_workers=4) as pool:
         while waiting:
-            ready = [n for n in waiting if all(u in rows or u not in UPSTREAM for u in UPSTREAM[n])]
-            # Classify once: a clean table and its quarantine both read this copy.
-            classified = [_CLASSIFIED[n] for n in ready if n in _CLASSIFIED]
-            list(pool.map(tables.checkpoint_classification, classified))
-            plans = [(name, tables[name], marks[name]) for name in ready]
-            for name, (stored, entry) in zip(ready, pool.map(lambda p: store.write_version(*p), plans)):
-                tables.put(name, stored)
-                entries.append(entry)
-                rows[name] = entry[4]
-            waiting = [name for name in waiting if name not in rows]
-    store.publish(entries)
-    return [(name, rows[name]) for name in REFRESH_ORDER]
+            ready = [
+                names for names in waiting
+                if all(u in refresh.entries or u in names or u not in UPSTREAM for n in names for u in UPSTREAM[n])
+            ]
+            list(pool.map(refresh.build, ready))
+            waiting = [names for names in waiting if names not in ready]
+    store.publish(refresh.rebuilt)
+    return [(name, sum(entry[5] for entry in refresh.entries[name])) for name in REFRESH_ORDER]
 
 
 def refresh_from_landing(
     spark: SparkSession, landing: str, warehouse: str, seasons: list[int] | None = None
 ) -> DataFrame:
-    """Append unread landed files to bronze, then rebuild the tables they affect.
+    """Append unread landed files to bronze, then rebuild the tables and seasons they affect.
 
-    A table is rebuilt unless its published version was built from the same
-    bronze batches and seasons. That also catches up after a run that loaded
-    bronze but stopped before publishing.
+    Whatever was built from the same snapshots, lookups and season scope stays. That
+    also catches up after a run that loaded bronze but stopped before publishing.
+    Game ids must not occur in two seasons, as seasons are judged apart.
     """
     bronze = ingest.bronze_tables(landing, warehouse)
     ingest.ingest(spark, bronze, REFRESH_DATASETS)
-    tables = FootballTables(ingest.bronze_source(spark, bronze), seasons)
     loaded = {name: loaded_batches(spark, bronze[name]) for name in REFRESH_DATASETS}
     store = TableStore(spark, f"{warehouse}/tables")
-    counts = rebuild(spark, tables, store, current_marks(loaded, seasons))
+    counts = rebuild(spark, ingest.bronze_source(spark, bronze), store, loaded, seasons)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

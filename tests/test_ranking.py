@@ -69,3 +69,17 @@ def test_winner_does_not_depend_on_row_positions(spark):
         return {(r.k, r.v) for r in ranked.filter("key_rank = 1").collect()}
 
     assert winners(forward) == winners(backward)
+
+
+def test_sorted_and_split_copies_get_the_same_ranks(spark):
+    rows = [(i % 3 or None, i % 7 or None, None if i % 2 else i % 5, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, v int, w int, pos int")
+    split, whole = (
+        {(r.k, r.pos): r.key_rank for r in rank_copies(df, ["k"], ["k", "v", "w"], ["pos"], most_copies=m).collect()}
+        for m in (None, 100)
+    )
+    # Exact copies may change places, which no result shows.
+    firsts = [{k: next(rows[pos][:3] for (key, pos), n in found.items() if key == k and n == 1) for k, _ in found}
+              for found in (split, whole)]
+    assert firsts[0] == firsts[1]
+    assert sorted(split.values()) == sorted(whole.values())

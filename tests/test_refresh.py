@@ -43,3 +43,43 @@ def test_landing_again_reports_zero_rows(spark, small):
     again = {(r.dataset, r.season): r.rows for r in jobs.backfill_history(spark, small, target=target).collect()}
     assert again == dict.fromkeys(first, 0) and min(first.values()) > 0
     assert existing_partitions(spark, f"{target}/no-such-folder") == set()
+
+
+def test_a_new_snapshot_of_one_season_rewrites_only_that_season(spark, small):
+    raw = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in REFRESH_DATASETS}
+    work = run_dir(spark, "season")
+    landing, store = f"{work}/landing", TableStore(spark, f"{work}/tables")
+    # The newest pull of 2026 comes later than everything else.
+    newest = raw["pbp"].where("season = 2026").agg(F.max("ingest_date")).first()[0]
+    late = (F.col("season") == 2026) & (F.col("ingest_date") == F.lit(newest))
+    for name in REFRESH_DATASETS:
+        land_history(raw[name] if name in ("players", "teams") else raw[name].where(~late), landing, name)
+    refresh_from_landing(spark, landing, work)
+    before = {(name, e.scope): e.version for name, found in store.published().items() for e in found}
+    for name in ("pbp", "schedules"):
+        land_history(raw[name].where(late), landing, name)
+    counts = refresh_from_landing(spark, landing, work)
+    after = {(name, e.scope): e.version for name, found in store.published().items() for e in found}
+    changed = {key for key in after if after[key] != before.get(key)}
+    assert {scope for _, scope in changed} <= {"2026", "all"}
+    assert ("fact_play", "2026") in changed and ("fact_play", "2025") in after
+    assert not {name for name, _ in changed} & {"silver_players", "dim_player", "silver_teams"}
+
+    whole = run_dir(spark, "whole")
+    assert sorted(full_refresh(spark, raw, whole).collect()) == sorted(counts.collect())
+    for name in ("fact_play", "dim_game", "agg_player_season"):
+        ours, theirs = (TableStore(spark, f"{w}/tables").read(name) for w in (work, whole))
+        exact = [c for c, kind in ours.dtypes if kind != "double"]
+        assert ours.select(exact).exceptAll(theirs.select(exact)).isEmpty(), name
+
+
+def test_a_scope_without_rows_empties_it(spark):
+    store = TableStore(spark, f"{run_dir(spark, 'scopes')}/tables")
+    rows = spark.createDataFrame([(2024, "a"), (2025, "b"), (None, "c")], "season int, v string")
+    store.publish(store.write_scopes("t", rows, "season", {"2024": "1", "2025": "1", "null": "1"}))
+    assert sorted(r.v for r in store.read("t").collect()) == ["a", "b", "c"]
+    store.publish(store.write_scopes("t", rows.limit(0), "season", {"2024": "2"}))
+    assert store.read("t").columns == ["season", "v"]
+    assert sorted(r.v for r in store.read("t").collect()) == ["b", "c"]
+    store.publish(store.write_scopes("t", rows.limit(0), "season", {"2025": "2", "null": "2"}))
+    assert store.read("t").count() == 0
