@@ -7,10 +7,13 @@ separate stream with its own checkpoint reading only its own landed prefix.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.sources.layout import PINNED_TYPES, VARIANT_COLUMNS, dataset_root
+from downfield.streaming import bronze
 from downfield.streaming.bronze import BronzeTable, read_bronze, run_bronze
 
 PLAIN_BRONZE = ["pbp", "schedules", "players", "teams", "participation"]
@@ -47,6 +50,11 @@ def ingest(spark: SparkSession, tables: dict[str, BronzeTable], names: list[str]
     return {name: run_bronze(spark, tables[name]) for name in names or list(tables)}
 
 
+def load_log(spark: SparkSession, tables: dict[str, BronzeTable]) -> DataFrame:
+    """Every load of every bronze table with its rows and the ``nothing_rescued`` warning."""
+    return reduce(lambda a, b: a.union(b), [bronze.load_log(spark, table) for table in tables.values()])
+
+
 def read(spark: SparkSession, table: BronzeTable) -> DataFrame:
     return read_bronze(spark, table)
 

@@ -276,20 +276,25 @@ REPORT_COLUMNS = {
 REPORT_INPUTS = ["dim_team", "agg_team_season", "agg_player_season"]
 
 
-def season_report(
+def season_report_and_skipped(
     spark: SparkSession, root: str, name: str, season: int = CURRENT_SEASON,
     cutoff: float | None = None, logo_dir: str | None = None,
-) -> DataFrame:
-    """One report for one regular season; an error when no row is plottable.
+) -> tuple[DataFrame, int]:
+    """One report for one regular season, and how many rows lacked an x or y to plot.
 
-    The result is checkpointed so the emptiness check and the caller's read
-    share one computation.
+    The result is checkpointed, so the count, the emptiness check and the caller's
+    read share one computation. No plottable row at all is an error.
     """
-    df, _ = reports.report(tables(spark, root), name, [season], cutoff, logo_dir)
+    df, counts = reports.report(tables(spark, root), name, [season], cutoff, logo_dir)
     out = df.select(*REPORT_COLUMNS[name]).checkpoint(eager=True)
     if out.isEmpty():
         raise NoPointsError(f"{name}: no plottable rows for season {season}")
-    return out
+    return out, counts.get["skipped"]
+
+
+def season_report(spark: SparkSession, root: str, name: str, *args, **settings) -> DataFrame:
+    """The rows of :func:`season_report_and_skipped`."""
+    return season_report_and_skipped(spark, root, name, *args, **settings)[0]
 
 
 def qb_epa_cpoe(spark, root):

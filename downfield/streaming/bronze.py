@@ -26,7 +26,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,10 @@ class BronzeTable:
     def schema_path(self) -> str:
         return f"{self.target}/_schema"
 
+    @property
+    def loads_path(self) -> str:
+        return f"{self.target}/_loads"
+
 
 def stored_schema(spark: SparkSession, table: BronzeTable) -> T.StructType | None:
     """The table schema recorded by the newest batch, or None before the first."""
@@ -73,6 +77,31 @@ def _record_schema(spark: SparkSession, table: BronzeTable, schema: T.StructType
     frame.coalesce(1).write.mode("overwrite").parquet(f"{table.schema_path}/batch={batch_id:012d}")
 
 
+LOAD_COLUMNS = "batch_id bigint, ingest_date date, rows bigint, rescued_rows bigint"
+
+
+def _record_load(spark: SparkSession, table: BronzeTable, counts: dict, batch_id: int) -> None:
+    """Store what a batch appended; a replayed batch overwrites its own entry."""
+    row = [(int(batch_id), counts["ingest_date"], int(counts["rows"]), int(counts["rescued_rows"]))]
+    frame = spark.createDataFrame(row, LOAD_COLUMNS).coalesce(1)
+    frame.write.mode("overwrite").parquet(f"{table.loads_path}/batch={batch_id:012d}")
+
+
+def load_log(spark: SparkSession, table: BronzeTable) -> DataFrame:
+    """One row per load of the table: its newest ingest date, rows, and the rescue warning.
+
+    ``nothing_rescued`` is true when no row of the load holds a value that didn't fit.
+    """
+    if not path_exists(spark, table.loads_path):
+        loads = spark.createDataFrame([], LOAD_COLUMNS)
+    else:
+        loads = spark.read.schema(LOAD_COLUMNS).parquet(table.loads_path)
+    return loads.select(
+        F.lit(table.name).alias("table_name"), "ingest_date", "rows", "rescued_rows",
+        (F.col("rescued_rows") == 0).alias("nothing_rescued"),
+    )
+
+
 def evolve(current: T.StructType | None, incoming: list[T.StructType], declared: dict[str, str] | None) -> T.StructType:
     """Merge new files' columns into the table schema, first seen first.
 
@@ -171,7 +200,16 @@ def process_batch(spark: SparkSession, table: BronzeTable, paths: list[str], bat
         F.current_timestamp().alias("ingested_at"),
         F.col("__rescued").alias("_rescued_data"),
     )
-    stamped.write.mode("overwrite").parquet(f"{table.data_path}/batch={batch_id:012d}")
+    counted = Observation(f"load_{table.name}_{batch_id}")
+    newest = F.max("ingest_date") if "ingest_date" in stamped.columns else F.lit(None)
+    observed = stamped.observe(
+        counted,
+        newest.cast("date").alias("ingest_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_rescued_data").isNotNull()).alias("rescued_rows"),
+    )
+    observed.write.mode("overwrite").parquet(f"{table.data_path}/batch={batch_id:012d}")
+    _record_load(spark, table, counted.get, batch_id)
     _record_schema(spark, table, schema, batch_id)
 
 
@@ -248,7 +286,3 @@ def loaded_batches(spark: SparkSession, table: BronzeTable) -> int:
         return 0
     return sum(1 for entry in files.listStatus(folder) if entry.getPath().getName().startswith("batch="))
 
-
-def rescued_rows(bronze: DataFrame) -> DataFrame:
-    """The ``nothing_rescued`` warning: rows holding rescued data."""
-    return bronze.agg(F.count_if(F.col("_rescued_data").isNotNull()).alias("violations"))

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from downfield.session import run_dir
-from downfield.streaming.bronze import BronzeTable, read_bronze, run_bronze
+from downfield.streaming.bronze import BronzeTable, load_log, process_batch, read_bronze, run_bronze
 
 
 def _land(spark, root, rows, schema, day):
@@ -40,3 +40,9 @@ def test_stream_appends_each_file_once_and_evolves(spark):
     assert json.loads(rescued[0][3]) == {"play_id": 4.5}
     assert bronze.filter(F.col("source_file").isNull() | F.col("ingested_at").isNull()).count() == 0
     assert bronze.count() == 5
+
+    # Each load is logged once, with its rescued values, and a replayed one replaces its entry.
+    loads = {(str(r.ingest_date), r.rows, r.rescued_rows, r.nothing_rescued) for r in load_log(spark, table).collect()}
+    assert loads == {("2026-09-01", 3, 0, True), ("2026-10-13", 2, 1, False)}
+    process_batch(spark, table, [r.source_file for r in bronze.where("season = 2024").select("source_file").distinct().collect()], 0)
+    assert load_log(spark, table).count() == 2
