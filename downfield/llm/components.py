@@ -8,10 +8,24 @@ from pyspark.sql import functions as F
 from downfield.session import run_dir
 
 
+# Lets Spark delete an execution's shuffle files at its end instead of when the driver
+# next collects garbage.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` below the shared folder and read them back, which cuts their lineage."""
+    """Write ``rows`` below the shared folder and read them back, which cuts their lineage.
+
+    What was shuffled on the way is deleted once the rows are written.
+    """
     folder = run_dir(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    settings = rows.sparkSession.conf
+    before = settings.get(_CLEAN_UP, "false")
+    settings.set(_CLEAN_UP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        settings.set(_CLEAN_UP, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
