@@ -20,14 +20,17 @@ CHUNK_BYTES = 3 << 20
 BUCKET_BYTES = 12 << 20
 
 
-def in_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, chunk) of ``docs``, and how many hash buckets suit their size."""
+def in_chunks(docs: DataFrame, chunk_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """(doc_id, text, chunk) of ``docs``, and how many hash buckets suit their size.
+
+    A chunk holds about ``chunk_bytes`` of text, :data:`CHUNK_BYTES` by default.
+    """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    number = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // CHUNK_BYTES + 1))
+    number = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // (chunk_bytes or CHUNK_BYTES) + 1))
     return texts.withColumn("chunk", number), size // BUCKET_BYTES + 1
 
 

@@ -117,7 +117,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     rows = numbered(docs)
     key = F.struct(F.col("doc.doc_id").cast("long").alias("doc_id"), "row")
     copies = _grouped(rows.select(key.alias("doc_id"), F.col("doc.text").alias("text")))
-    # Whole keys are stored: picking a field of them here would be pushed below one of the
-    # two uses of the shuffled texts, which then no longer share a shuffle.
-    dropped = stored(copies.where("not kept").select("doc_id"), "copies").select(F.col("doc_id.row").alias("dropped"))
+    # The size of a group keeps both uses of the shuffled texts alike, so they share one shuffle.
+    dropped = stored(copies.where("not kept").select("doc_id", "group_size"), "copies")
+    dropped = dropped.select(F.col("doc_id.row").alias("dropped"))
     return rows.join(dropped, F.col("row") == F.col("dropped"), "left_anti").select("doc.*")

@@ -29,6 +29,8 @@ from downfield.llm.components import stored
 
 # The share of the threshold length that a seed takes.
 SEED_SHARE = 0.4
+# Text in a chunk: a task holds a few numbers for each of its bytes.
+CHUNK_BYTES = 1 << 20
 # Bytes of text searched for anchors at once, which bounds the arrays held for it.
 SEARCHED_BYTES = 128 << 10
 # Answers about a context: new, seen earlier, or open.
@@ -233,7 +235,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < 4:
         raise ValueError("length must be at least 4")
     spark = docs.sparkSession
-    parts, buckets = chunks.in_chunks(docs)
+    parts, buckets = chunks.in_chunks(docs, CHUNK_BYTES)
     last = len(rank_widths(length)) - 1
     known = spark.createDataFrame([], _ANSWERS)
 

@@ -32,10 +32,11 @@ from downfield.llm import chunks, texts
 from downfield.llm.components import stored
 
 # Distinct spans whose encodings a task remembers for each tokenizer.
-CACHED_SPANS = 1_200_000
-# Spans encoded, and bytes of text aligned, at once. Both bound the memory of a task.
+CACHED_SPANS = 800_000
+# Spans encoded, and bytes of text aligned and stored in a row, at once. Both bound the
+# memory of a task.
 ENCODED_SPANS = 4096
-ALIGNED_BYTES = 512 << 10
+ALIGNED_BYTES = 256 << 10
 # Stands for a span whose tokens don't give its bytes back.
 _BROKEN = np.uint32(0xFFFFFFFF)
 _SCRAMBLE = 0x9E3779B1
@@ -291,11 +292,10 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(byte_level_file, piece_file)
-        for batch in texts.slices(batches, "text"):
-            parts = [aligner(part.column("text")) for part in texts.slices(iter([batch]), "text", ALIGNED_BYTES)]
-            counts = {name: np.concatenate([part[0][name] for part in parts]) for name in parts[0][0]}
-            digests = pa.array([digest for part in parts for digest in part[1]], pa.string())
-            codes, pairs = pd.factorize(np.concatenate([part[2] for part in parts]))
+        for batch in texts.slices(batches, "text", ALIGNED_BYTES):
+            counts, found, links = aligner(batch.column("text"))
+            digests = pa.array(found, pa.string())
+            codes, pairs = pd.factorize(links)
             order = np.argsort(pairs)
             place = np.empty(len(pairs), np.uint32)
             place[order] = np.arange(len(pairs))

@@ -47,7 +47,7 @@ def made_up_texts(seed: int) -> list[str | None]:
 @pytest.mark.parametrize(("length", "seed"), [(100, 1), (100, 2), (30, 3), (7, 4)])
 def test_removal_equals_a_search_through_all_strings(spark, monkeypatch, length, seed):
     # Small chunks and buckets, so that texts meet across both.
-    monkeypatch.setattr(chunks, "CHUNK_BYTES", 6_000)
+    monkeypatch.setattr(repeated_bytes, "CHUNK_BYTES", 6_000)
     monkeypatch.setattr(chunks, "BUCKET_BYTES", 9_000)
     texts = made_up_texts(seed)
     numbers = random.Random(seed).sample(range(1000), len(texts))
