@@ -105,29 +105,32 @@ class _Chunk:
         return texts.mix(places[0] << np.uint64(32) | places[1])
 
     def _find_contexts(self) -> None:
-        """Anchors with the first and last start of the strings that they stand for."""
+        """Anchors with the first and last start of the strings that they stand for.
+
+        Starts are searched a stretch at a time, so a very long text takes no more memory
+        than many short ones; what an anchor stands for is joined where stretches meet.
+        """
         seed = max(int(self.length * SEED_SHARE), 1)
-        found = []
-        i, count = 0, len(self.offsets) - 1
-        while i < count:
-            begin = self.offsets[i]
-            j = int(np.searchsorted(self.offsets, begin + SEARCHED_BYTES, "right")) - 1
-            j = min(max(j, i + 1), count)
-            size = self.offsets[j] - begin
-            if size >= self.length:
-                at = np.arange(begin, begin + size - seed + 1)
-                prints = self._prints(at, at + seed)
-                keyed = prints >> np.uint64(32) << np.uint64(32) | (at - begin).astype(np.uint64)
-                anchor = _sliding_least(keyed, self.length - seed + 1) & np.uint64(0xFFFFFFFF)
-                room = np.maximum(np.diff(self.offsets[i : j + 1]) - self.length + 1, 0)
-                starts = texts.ranges(self.offsets[i:j] - begin, room)
-                anchor = anchor.astype(np.int64)[starts]
-                new = (np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1)
-                firsts = np.flatnonzero(new)
-                lasts = np.append(firsts[1:], len(starts))[: len(firsts)] - 1
-                found.append(np.stack([anchor[firsts], starts[firsts], starts[lasts]]) + begin)
-            i = j
-        self.anchors, self.low, self.high = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+        sizes = np.diff(self.offsets)
+        room = np.maximum(sizes - self.length + 1, 0)
+        inside = np.repeat(np.tile([True, False], len(sizes)), np.stack([room, sizes - room], axis=1).ravel())
+        found = [np.empty((3, 0), np.int64)]
+        last = len(self.data) - self.length + 1
+        for begin in range(0, last, SEARCHED_BYTES):
+            end = min(begin + SEARCHED_BYTES, last)
+            at = np.arange(begin, end + self.length - seed)
+            prints = self._prints(at, at + seed)
+            keyed = prints >> np.uint64(32) << np.uint64(32) | (at - begin).astype(np.uint64)
+            anchor = _sliding_least(keyed, self.length - seed + 1) & np.uint64(0xFFFFFFFF)
+            starts = np.flatnonzero(inside[begin:end])
+            anchor = anchor.astype(np.int64)[starts]
+            firsts = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+            lasts = np.append(firsts[1:], len(starts))[: len(firsts)] - 1
+            found.append(np.stack([anchor[firsts], starts[firsts], starts[lasts]]) + begin)
+        anchors, low, high = np.concatenate(found, axis=1)
+        new = np.ones(len(anchors), bool)
+        new[1:] = (anchors[1:] != anchors[:-1]) | (low[1:] != high[:-1] + 1)
+        self.anchors, self.low, self.high = anchors[new], low[new], high[np.append(new[1:], True)[: len(new)]]
         self.seeds = self._prints(self.anchors, self.anchors + seed)
 
     def owners(self) -> np.ndarray:
@@ -252,6 +255,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
                 "owner": chunks.cut(chunk.owners() * (level in (0, last)), edges),
                 "several": chunks.cut(chunk.pairs.several.astype(np.uint8), edges),
             }
+            # Workers live on between chunks; what they no longer use goes back at once.
+            del chunk
+            pa.default_memory_pool().release_unused()
             return pa.table(columns)
 
         return pairs
@@ -260,6 +266,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         def sort(rows: pa.Table) -> pa.Table:
             found = _sorted_answers(rows, level, last, buckets)
             edges = np.cumsum([0, *map(len, found)])
+            pa.default_memory_pool().release_unused()
             return pa.table({
                 "chunk": rows.column("chunk"),
                 "level": np.full(len(found), level, np.int32),

@@ -49,6 +49,7 @@ def test_removal_equals_a_search_through_all_strings(spark, monkeypatch, length,
     # Small chunks and buckets, so that texts meet across both.
     monkeypatch.setattr(repeated_bytes, "CHUNK_BYTES", 6_000)
     monkeypatch.setattr(chunks, "BUCKET_BYTES", 9_000)
+    monkeypatch.setattr(repeated_bytes, "SEARCHED_BYTES", 1_000)
     texts = made_up_texts(seed)
     numbers = random.Random(seed).sample(range(1000), len(texts))
     rows = list(zip(numbers, texts))
