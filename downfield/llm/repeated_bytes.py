@@ -131,7 +131,8 @@ class _Chunk:
         new = np.ones(len(anchors), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (low[1:] != high[:-1] + 1)
         self.anchors, self.low, self.high = anchors[new], low[new], high[np.append(new[1:], True)[: len(new)]]
-        self.seeds = self._prints(self.anchors, self.anchors + seed)
+        # Anchors have the least hashes of all; mixed again, they spread evenly over tasks.
+        self.seeds = texts.mix(self._prints(self.anchors, self.anchors + seed))
 
     def owners(self) -> np.ndarray:
         """The doc_id of the earliest item of each distinct pair; a missing one comes last."""
