@@ -29,6 +29,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 LEAF_BYTES = 24
+# Ids that are decoded at once; longer rows are halved.
+LEAF_IDS = 1 << 12
 # Rows decoded at once, which bounds the texts held in a task.
 DECODED_ROWS = 256
 # White space to the split pattern but not to the word helpers, by code point.
@@ -47,11 +49,10 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairEncoder:
-    """Encodes and decodes with one set of ranks."""
+    """Encodes with one set of ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         own_space = pattern.replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]")
         own_space = own_space.replace(r"\s", f"[{_SPACE}]")
         self.split = regex.compile(own_space).findall
@@ -105,24 +106,21 @@ class BytePairEncoder:
             [rank(t) for piece in self.split(text) for t in self.reduce(piece.encode())], np.uint32
         )
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text's bytes: halves are decoded and concatenated up the tree."""
-        if len(ids) > 1 << 12:
-            half = len(ids) // 2
-            return self.decode(ids[:half]) + self.decode(ids[half:])
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
-class _Decoder:
-    """Decodes whole columns of ids through one array of all tokens' bytes."""
+class BytePairDecoder:
+    """Decodes ids up the tree: each half on its own, then both bytes concatenated."""
 
-    def __init__(self, tokens: dict[int, bytes]):
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
         ordered = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
         self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
         self.counts = np.fromiter(map(len, ordered), np.int64, len(ordered))
         self.begins = np.cumsum(self.counts) - self.counts
 
-    def __call__(self, ids: np.ndarray) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) > LEAF_IDS:
+            half = len(ids) // 2
+            return self.decode(ids[:half]) + self.decode(ids[half:])
         return self.bytes[texts.ranges(self.begins[ids], self.counts[ids])].tobytes()
 
 
@@ -158,24 +156,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(ranks)
-        known: dict[str, list[int]] = {}
-
-        def piece_ids(piece: str) -> list[int]:
-            found = known.get(piece)
-            if found is None:
-                if len(known) > 500_000:
-                    known.clear()
-                found = [ranks[token] for token in encoder.reduce(piece.encode())]
-                if len(piece) < 64:
-                    known[piece] = found
-            return found
-
-        cache = texts.EncodingCache(
-            lambda chunks: [
-                np.array([i for p in encoder.split(c.decode()) for i in piece_ids(p)], np.uint32)
-                for c in chunks
-            ]
-        )
+        cache = texts.EncodingCache(lambda chunks: [encoder.encode(c.decode()) for c in chunks])
         for batch in texts.slices(batches, "text"):
             data, offsets = texts.byte_column(batch.column("text"))
             begins, ends = _chunks(data, offsets)
@@ -197,12 +178,12 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     ranks = load_ranks(ranks_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = _Decoder({rank: token for token, rank in ranks.items()})
+        decoder = BytePairDecoder(ranks)
         for batch in batches:
             for begin in range(0, batch.num_rows, DECODED_ROWS):
                 part = batch.slice(begin, DECODED_ROWS)
                 found = [
-                    text_of(ids.values.to_numpy()).decode(errors="replace") if ids.is_valid else ""
+                    decoder.decode(ids.values.to_numpy()).decode(errors="replace") if ids.is_valid else ""
                     for ids in part.column("ids")
                 ]
                 yield pa.RecordBatch.from_arrays(
