@@ -44,7 +44,10 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Clean all documents line by line and say which to keep."""
-    return line_rules.judge_lines(_table(spark, folder, "documents")).drop("clean_text")
+    return line_rules.judge_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_chars",
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +72,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC files and list the records read back from them."""
     pages = _table(spark, folder, "pages")
     manifest = web_archive.write_archives(pages, run_dir(spark, "archives"))
-    return web_archive.read_archives(manifest)
+    return web_archive.read_archives(manifest, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).drop("passes", "places")
+    return mixing.mix_sources(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source"
+    )
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:

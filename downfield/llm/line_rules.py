@@ -31,9 +31,20 @@ MENU = rf"(?i)^\W*(?:{_ENTRY}|{_FRAGMENT}|(?:{_LABEL})(?:\W+(?:{_LABEL}))+)\W*$"
 COPYRIGHT = r"(?i)^\W*(?:copyright|\(c\)|\u00a9)(?:\W|\(c\)|copyright)*(?:19|20)\d\d\b"
 # Bullets, numbers and marks that begin list items, headings and quotes.
 ITEM = r"^\s*(?:[-*+\u2022\u2013\u2014#>]+\s|\(?(?:\d{1,3}|[A-Za-z])[.)]\s|\d+(?:\.\d+)+\s)"
+# Whole phrases, as texts may well speak of cookies or JavaScript.
 NOTICES = (
-    "javascript",
-    "cookie",
+    "enable javascript",
+    "javascript is disabled",
+    "javascript is required",
+    "requires javascript",
+    "we use cookies",
+    "uses cookies",
+    "use of cookies",
+    "accept cookies",
+    "accept all cookies",
+    "cookie policy",
+    "cookie settings",
+    "cookie preferences",
     "privacy policy",
     "terms of use",
     "terms of service",
@@ -45,6 +56,8 @@ NOTICES = (
 STOPS = ".!?:;,\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964"
 CLOSERS = " \r\"')]\u2019\u201d\u00bb"
 LONG_LINE = 200
+# Notices are no longer than this; a paragraph that holds such a phrase is a text about it.
+NOTICE_LENGTH = 300
 SHORT_LINE = 40
 # Short lines without an end that may stand together above a text, such as title and author.
 HEADINGS = 2
@@ -73,6 +86,7 @@ def _line_passes(line: Column, max_symbols: float) -> Column:
         _symbols(unmarked) > max_symbols * F.length(unmarked)
     )
     page = (F.length(line) <= LONG_LINE) & (F.rlike(line, F.lit(MENU)) | F.rlike(line, F.lit(COPYRIGHT)))
+    notice = notice & (F.length(line) <= NOTICE_LENGTH)
     return ~(notice | long | crowded | page)
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downfield.llm.components import connected_components, stored
+from downfield.llm.components import connected_components, numbered, stored
 
 # Node pairs, and shingle hashes, that are worked on at once.
 _FRONT = 1 << 20
@@ -157,6 +157,11 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     NULL among them, have fingerprint 0 and link like any other. A component
     whose rows all lack a doc_id has a NULL id.
     """
+    return _grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words, max_bits)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """:func:`group_near_copies` for a doc_id of any type that has an order."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,8 +169,9 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
             signed = np.array(prints, np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(signed)], ["doc_id", "print"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = stored(rows.mapInArrow(hashed, "doc_id long, print long"), "fingerprints")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.col("text").cast("string"))
+    rows = stored(rows.mapInArrow(hashed, f"doc_id {id_type}, print long"), "fingerprints")
     firsts = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     links = close_fingerprints(firsts.select("print"), max_bits)
     roots = connected_components(links)
@@ -182,7 +188,16 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with the smallest doc_id of each near-duplicate group, every column kept."""
-    groups = group_near_copies(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each near-duplicate group, every column kept.
+
+    The row with the smallest doc_id stays, one without a doc_id only if the whole
+    group lacks it. Rows are told apart by keys of their own, so missing and
+    repeated ids are safe.
+    """
+    rows = numbered(docs)
+    doc_id = F.col("doc.doc_id").cast("long")
+    key = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), "row")
+    groups = _grouped(rows.select(key.alias("doc_id"), F.col("doc.text").alias("text")), shingle_words, max_bits)
+    dropped = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("dropped"))
+    dropped = stored(dropped, "near-copies")
+    return rows.join(dropped, F.col("row") == F.col("dropped"), "left_anti").select("doc.*")

@@ -11,7 +11,7 @@ whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import log
 
@@ -310,7 +310,7 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> ToxicityModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> ToxicityModel:
     """Fit on labelled documents outside the held-out quarter.
 
     At most ``max_rows`` of them, chosen by a hash of their ids, come to Spark's
@@ -324,6 +324,19 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) ->
     return fit(list(found.itertuples(index=False, name=None)))
 
 
+def _batch_scores(model: ToxicityModel) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function giving the scores of the texts in a batch."""
+    cache = texts.EncodingCache(lambda words: model.inputs([plain(w.decode()) for w in words])[:, None])
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        data, offsets = texts.byte_column(batch.column("text"))
+        begins, ends, firsts = texts.word_spans(data, offsets)
+        codes, _ = cache(data, begins, ends)
+        return model.scores(codes, firsts)
+
+    return scores
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): held_out, score from 0 to 1, and predicted.
 
@@ -333,16 +346,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value
-        cache = texts.EncodingCache(
-            lambda words: scorer.inputs([plain(w.decode()) for w in words])[:, None]
-        )
+        scores = _batch_scores(shared.value)
         for batch in texts.slices(batches, "text"):
-            data, offsets = texts.byte_column(batch.column("text"))
-            begins, ends, firsts = texts.word_spans(data, offsets)
-            codes, _ = cache(data, begins, ends)
-            found = scorer.scores(codes, firsts)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
+            found = pa.array(scores(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(score, "doc_id long, score double").select(
@@ -354,7 +361,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the rows whose doc_id is predicted toxic, every column kept."""
-    scored = score_toxicity(docs, model, threshold).where("predicted = 1")
-    dropped = scored.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` without the rows whose text is predicted toxic, every column kept.
+
+    Each row is judged where it stands, so missing and repeated ids are safe.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _batch_scores(shared.value)
+        for batch in texts.slices(batches, "text"):
+            yield batch.filter(pa.array(scores(batch) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)

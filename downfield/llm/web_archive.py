@@ -26,6 +26,8 @@ VERSION = b"WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 _CHUNK = 1 << 20
+# Payloads returned at once, in bytes.
+_BATCH_BYTES = 4 << 20
 
 
 class BadRecord(ValueError):
@@ -39,13 +41,15 @@ class Record:
 
     @property
     def http(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP fields and the payload of a response or revisit block."""
+        """The HTTP fields and the payload; a block of another kind is all payload."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return {}, self.block
         head, _, payload = self.block.partition(b"\r\n\r\n")
         return _fields(head.split(b"\r\n")[1:]), payload
 
 
 def _fields(lines: list[bytes]) -> dict[str, str]:
-    pairs = (line.decode().partition(":") for line in lines if line)
+    pairs = (line.decode(errors="replace").partition(":") for line in lines if line)
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
@@ -117,7 +121,9 @@ def read_records(stream) -> Iterator[Record]:
         record = Record(headers, block)
         digest = headers.get("warc-payload-digest", "")
         if headers.get("warc-type") == "response" and digest.startswith("sha1:"):
-            if sha1_base32(record.http[1]) != digest[5:]:
+            http, payload = record.http
+            # Digests of payloads in transfer encoding are of the decoded ones, or not.
+            if "transfer-encoding" not in http and sha1_base32(payload) != digest[5:].upper():
                 raise BadRecord("a payload that doesn't match its digest")
         yield record
 
@@ -162,34 +168,53 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     return write_manifest(linked.mapInArrow(write, "path string"), folder)
 
 
-def read_archives(manifest: DataFrame) -> DataFrame:
-    """Per record of the files at ``path``: page_id, payload size and digest, type, refers_to."""
-    schema = (
-        "page_id long, url string, payload_bytes long, payload_digest string, "
-        "record_type string, refers_to long"
-    )
+def _described(record: Record, payloads: bool) -> dict:
+    """The row of a record. Archives from elsewhere lack page ids and perhaps digests."""
+    head, (http, payload) = record.headers, record.http
+    whole = head.get("warc-type") != "revisit"
+    length = str(len(payload)) if whole else http.get("content-length", "")
+    digest = head.get("warc-payload-digest") or (sha1_base32(payload) if whole else None)
+    page_id, refers_to = head.get("page-id"), head.get("refers-to-page-id")
+    return {
+        "page_id": int(page_id) if page_id else None,
+        "url": head.get("warc-target-uri"),
+        "payload_bytes": int(length) if length.isdigit() else None,
+        "payload_digest": digest and digest.removeprefix("sha1:"),
+        "record_type": head.get("warc-type"),
+        "refers_to": int(refers_to) if refers_to else None,
+        "record_id": head.get("warc-record-id"),
+        "refers_to_record": head.get("warc-refers-to"),
+        "payload": payload if payloads and whole else None,
+    }
+
+
+def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
+    """A row per record of the WARC files at ``path``, whoever wrote them.
+
+    ``payload`` is the content without HTTP fields: NULL for revisits, which have
+    none, and for all records unless ``payloads``. page_id and refers_to are NULL
+    in archives that number no pages; record_id and refers_to_record serve there.
+    """
+    fields = [
+        ("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
+        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+        ("record_id", pa.string()), ("refers_to_record", pa.string()), ("payload", pa.binary()),
+    ]
+    spark_types = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
+    schema = pa.schema(fields)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                rows = []
+                rows, held = [], 0
                 with open_file(path) as stream:
                     for record in read_records(stream):
-                        head, (http, _) = record.headers, record.http
-                        rows.append(
-                            {
-                                "page_id": int(head["page-id"]) if head["page-id"] else None,
-                                "url": head["warc-target-uri"],
-                                "payload_bytes": int(http["content-length"]),
-                                "payload_digest": head["warc-payload-digest"].removeprefix("sha1:"),
-                                "record_type": head["warc-type"],
-                                "refers_to": int(head["refers-to-page-id"])
-                                if "refers-to-page-id" in head
-                                else None,
-                            }
-                        )
-                types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-                fields = [f.split()[0] for f in schema.split(", ")]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(fields, types))))
-
-    return one_task_each(manifest.select("path")).mapInArrow(read, schema)
+                        rows.append(_described(record, payloads))
+                        held += len(rows[-1]["payload"] or b"") + 1000
+                        if held > _BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    columns = ", ".join(f"{name} {spark_types[kind]}" for name, kind in fields)
+    return one_task_each(manifest.select("path")).mapInArrow(read, columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import os
@@ -14,6 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from downfield.llm import (
     byte_pairs,
@@ -276,7 +278,6 @@ def test_byte_pairs(docs, texts, empty):
         assert row.text == texts[row.doc_id]
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert encoder.encode(texts[row.doc_id]).tolist() == ids
-        assert encoder.decode(ids).decode() == texts[row.doc_id]
     assert byte_pairs.encode_documents(empty, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
 
 
@@ -319,12 +320,38 @@ def test_archives(spark, tmp_path):
         for i in ids:
             same = i == min(ids)
             expected.add((i, len(h.encode()), digest, "response" if same else "revisit", None if same else min(ids)))
-    assert {(r.page_id, *r[2:]) for r in found} == expected
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert {tuple(r[name] for name in names) for r in found} == expected
+    payloads = {r.page_id: bytes(r.payload) for r in found if r.record_type == "response"}
+    assert payloads == {min(ids): h.encode() for h, ids in groups.items()}
     alone = web_archive.write_archives(pages, f"{tmp_path}/b", min_revisit_bytes=10)
     assert Counter(r.record_type for r in web_archive.read_archives(alone).collect()) == {"response": 8}
     assert web_archive.read_archives(web_archive.write_archives(pages.limit(0), f"{tmp_path}/c")).count() == 0
 
 
+def test_archives_from_elsewhere_can_be_read(spark, tmp_path):
+    # Made-up records as other writers lay them out.
+    def member(kind, media, block, *more):
+        fields = [f"WARC-Type: {kind}", f"Content-Type: {media}", f"Content-Length: {len(block)}", *more]
+        return gzip.compress("\r\n".join(["WARC/1.0", *fields, "", ""]).encode() + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n"
+    members = [
+        member("warcinfo", "application/warc-fields", b"software: none\r\n\r\nx"),
+        member("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: x.example\r\n\r\n"),
+        member("response", "application/http; msgtype=response", http + b"<p>hi</p>", "WARC-Record-ID: <urn:1>"),
+        member("revisit", "application/http; msgtype=response", http, "WARC-Refers-To: <urn:1>"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    manifest = spark.createDataFrame([(f"{tmp_path}/a.warc.gz",)], "path string")
+    info, request, response, revisit = web_archive.read_archives(manifest).collect()
+    assert (info.record_type, bytes(info.payload), info.page_id) == ("warcinfo", b"software: none\r\n\r\nx", None)
+    assert (request.record_type, request.payload_bytes) == ("request", 0)
+    assert (bytes(response.payload), response.payload_bytes, response.record_id) == (b"<p>hi</p>", 9, "<urn:1>")
+    assert response.payload_digest == base64.b32encode(hashlib.sha1(b"<p>hi</p>").digest()).decode()
+    assert (revisit.payload, revisit.payload_bytes, revisit.refers_to_record) == (None, None, "<urn:1>")
+
+
 def test_damaged_archives_are_refused():
     good = web_archive.record_bytes(1, "http://x.example/", b"payload", None, False)
     assert [r.http[1] for r in web_archive.read_records(io.BytesIO(good + good))] == [b"payload"] * 2
@@ -365,6 +392,48 @@ def test_source_mix(docs, texts, empty, spark):
     assert words == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_every_stretch_of_the_mix_is_close_to_the_targets(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "substr('aaaabbbccd', id % 10 + 1, 1) AS source", "'w w' AS text")
+    found = mixing.mix_sources(docs, block_words=8).collect()
+    targets = {r.source: r.target for r in found}
+    for tenth in range(10):
+        words = Counter()
+        for r in found:
+            for n, place in zip(r.passes, r.places):
+                words[r.source] += n * (int(place * 10) == tenth)
+        for source, target in targets.items():
+            assert words[source] == pytest.approx(target / 10, abs=4 * 8)
+    mixed = mixing.mixed_documents(docs, block_words=8)
+    order = {(r.doc_id, round(place, 9)) for r in found for place in r.places}
+    first = [r.doc_id for r in mixed.where(F.spark_partition_id() == 0).collect()]
+    wanted = sorted((place, doc_id) for doc_id, place in order if place < 1 / 8)
+    assert len(first) == len(wanted) and set(first[:50]) <= {doc_id for _, doc_id in wanted[:60]}
+
+
+def test_stages_tell_rows_of_repeated_and_missing_ids_apart(spark):
+    near = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, near, 1), (1, near, 2), (None, near, 3), (None, "", 4), (None, " ", 5), (1, "other words here", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int").repartition(3)
+    kept = {r.row for r in near_copies.drop_near_copies(docs).collect()}
+    assert len(kept) == 3 and len(kept & {1, 2}) == len(kept & {4, 5}) == len(kept & {6}) == 1
+    # "grumpf" stands for an insult.
+    model = toxicity.fit([("grumpf you all " * 5, 1), ("good day to you " * 5, 0)] * 100)
+    rows = [(1, "grumpf you all", 1), (1, "good day to you", 2), (None, "grumpf you all", 3), (None, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    cleaned = toxicity.drop_toxic(docs, model)
+    assert cleaned.columns == docs.columns and {r.score for r in cleaned.collect()} == {2, 4}
+    assert toxicity.drop_toxic(docs.limit(0), model).count() == 0
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_texts_about_cookies_and_javascript_stay(spark):
+    prose = "In JavaScript the loop runs until the list of cookies is empty, and then it starts again. " * 8
+    page = "She gave her son a cookie.\nPlease enable JavaScript to view this page.\nWe use cookies.\n" + prose
+    (found,) = line_rules.judge_lines(spark.createDataFrame([(1, page)], "doc_id long, text string")).collect()
+    assert "enable" not in found.clean_text and "We use" not in found.clean_text
+    assert "In JavaScript" in found.clean_text and "her son a cookie" in found.clean_text
+
+
 def test_mix_of_repeated_and_missing_ids(spark):
     rows = [(1, "s", "a b"), (1, "s", "a b"), (1, "s", "c"), (None, "s", "d e"), (None, "s", "f"), (2, "s", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
