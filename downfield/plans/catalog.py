@@ -186,6 +186,9 @@ class FootballTables:
     def _build_fact_play(self):
         return gold.fact_play(self["silver_plays"], self.seasons)
 
+    def _build_drive_results(self):
+        return gold.drive_results(self["fact_play"])
+
     def _build_agg_player_game(self):
         return gold.agg_player_game(self["fact_play"], self["dim_player"], self["dim_team"])
 

@@ -333,6 +333,10 @@ def defense_epa_vs_success(spark, root):
     return season_report(spark, root, "defense_epa_vs_success")
 
 
+def drive_results(spark: SparkSession, root: str) -> DataFrame:
+    return tables(spark, root)["drive_results"]
+
+
 def latest_completed_week(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:
     return reports.latest_completed_week(tables(spark, root)["dim_game"], season)
 
@@ -363,6 +367,13 @@ def report_history(spark: SparkSession, root: str) -> DataFrame:
     return points.select("report", "season", "label_id", "label", "logo", "volume", "x", "y", "quadrant", "draw_order")
 
 
+def report_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every player and team that each report chose from, for all seasons."""
+    t = tables(spark, root)
+    t.materialize_tables(REPORT_INPUTS)
+    return reports.report_audit(t)
+
+
 # -- reconciliations and monitoring -----------------------------------------------
 
 def row_accounting(spark: SparkSession, root: str) -> DataFrame:

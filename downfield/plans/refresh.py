@@ -44,6 +44,7 @@ UPSTREAM = {
     "dim_player": ["silver_players"],
     "dim_game": ["silver_games"],
     "fact_play": ["silver_plays"],
+    "drive_results": ["fact_play"],
     "agg_player_game": ["fact_play", "dim_player", "dim_team"],
     "agg_team_game": ["fact_play", "dim_game", "dim_team"],
     "agg_player_season": ["agg_player_game", "dim_player", "dim_team"],
@@ -56,7 +57,8 @@ UPSTREAM = {
 WARNING_TABLES = ["play_warnings", "game_warnings"]
 
 
-TABLES = [*REFRESH_ORDER, *WARNING_TABLES]
+# Besides the tables that a refresh counts, SQL can query the drives and the warnings.
+TABLES = [*REFRESH_ORDER, "drive_results", *WARNING_TABLES]
 
 # A clean table and its quarantine come from one classification.
 CLASSIFIED_TOGETHER = [

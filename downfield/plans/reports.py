@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from downfield.functions import football as fb
@@ -149,6 +149,16 @@ def qualified_players(
     return joined.filter(F.col(volume) >= F.lit(cutoff) * F.col("__team_games"))
 
 
+def report_players(tables, spec: PlayerReport, seasons: list[int] | None) -> DataFrame:
+    """The players that a report chooses from, before its cutoff."""
+    players = _regular(tables[spec.view], seasons)
+    if spec.position:
+        players = players.filter(F.col("position") == spec.position)
+    if spec.x == "air_epa_per_completion":
+        players = players.join(completion_split(tables["fact_play"], seasons), ["season", "player_id"], "inner")
+    return players
+
+
 def player_report(
     tables,
     name: str,
@@ -163,14 +173,10 @@ def player_report(
     are per season.
     """
     spec = PLAYER_REPORTS[name]
-    view = tables[spec.view]
-    if spec.position:
-        view = view.filter(F.col("position") == spec.position)
     q = qualified_players(
-        view, tables["agg_team_season"], spec.volume, spec.cutoff if cutoff is None else cutoff, seasons
+        report_players(tables, spec, seasons), tables["agg_team_season"], spec.volume,
+        spec.cutoff if cutoff is None else cutoff, seasons,
     )
-    if spec.x == "air_epa_per_completion":
-        q = q.join(completion_split(tables["fact_play"], seasons), ["season", "player_id"], "inner")
     q = q.withColumn("logo", logo_reference("team_abbr", "__team_logo", logo_dir))
     head = ["season", "player_id", "player_name"] + (["position"] if spec.position else [])
     points = q.select(*head, "team_abbr", "logo", spec.volume, spec.x, spec.y)
@@ -236,6 +242,37 @@ def all_reports(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def report_audit(tables, seasons: list[int] | None = None) -> DataFrame:
+    """Per season and report: candidates, and how many were not_qualified, skipped and plotted.
+
+    Candidates are all rows that the report chooses from. Those below the cutoff or
+    without a team season are not qualified; of the rest, those whose x or y is NULL
+    or NaN are skipped. Every season with team rows lists all nine reports.
+    """
+    teams = _regular(tables["agg_team_season"], seasons)
+
+    def judged(qualified: Column, spec: PlayerReport | TeamReport) -> Column:
+        x, y = F.col(spec.x), F.col(spec.y)
+        whole = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+        outcome = F.when(~qualified, "not_qualified").when(whole, "plotted").otherwise("skipped")
+        return F.struct(F.lit(spec.name).alias("report"), outcome.alias("outcome"))
+
+    # One read of the team table serves all team reports.
+    of_teams = F.array(*(judged(F.lit(True), spec) for spec in TEAM_REPORTS.values()))
+    outcomes = [teams.select("season", F.inline(of_teams))]
+    games = teams.select("season", "team_id", F.col("games").alias("team_games"))
+    for spec in PLAYER_REPORTS.values():
+        players = report_players(tables, spec, seasons).join(games, ["season", "team_id"], "left")
+        qualified = F.coalesce(F.col(spec.volume) >= spec.cutoff * F.col("team_games"), F.lit(False))
+        outcomes.append(players.select("season", F.inline(F.array(judged(qualified, spec)))))
+    counts = reduce(DataFrame.unionByName, outcomes).groupBy("season", "report").agg(
+        F.count("*").alias("candidates"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in ("not_qualified", "skipped", "plotted")),
+    )
+    every = teams.select("season").distinct().select("season", F.explode(F.array(*map(F.lit, REPORT_NAMES))).alias("report"))
+    return every.join(counts, ["season", "report"], "left").na.fill(0, counts.columns[2:])
+
+
 def latest_completed_week(dim_game: DataFrame, season: int) -> DataFrame:
     """Exactly one row: the greatest regular-season week with a completed game (NULL if none)."""
     return (
