@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from downfield.operators import quality
 from downfield.operators.scatter import NoPointsError
 from downfield.operators.scatter import scatter_points as points_of
-from downfield.plans import checks, history, identity, ingest, personnel, reports
+from downfield.plans import checks, decisions, history, identity, ingest, personnel, previews, profile, reports
 from downfield.plans.catalog import FootballTables, read_with_positions
 from downfield.plans.refresh import full_refresh as refresh_all
-from downfield.session import run_dir
+from downfield.session import prepare, run_dir
 from downfield.sources import landing
-from downfield.sources.layout import KNOWN_DATASETS, land_history
+from downfield.sources.layout import KNOWN_DATASETS, WHOLE_TABLE, land_history
 from downfield.sources.store import TableStore
 
 # The season reports and landing runs treat as current.
@@ -470,6 +470,47 @@ def sql_over_gold(
     return spark.sql(text, args=args if args is not None else {"season_type": "REG"})
 
 
+# -- previews, decisions and the landed history -------------------------------------
+
+def pregame_form(spark: SparkSession, root: str, recent: int = 4) -> DataFrame:
+    """Record, efficiency, form and rest of both teams before every game."""
+    t = tables(spark, root)
+    return previews.pregame_form(t["dim_game"], t["fact_play"], recent)
+
+
+def fourth_down_decisions(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """What each choice on the fourth downs of a season was worth, by earlier seasons."""
+    return decisions.fourth_down_decisions(tables(spark, root)["fact_play"], season)
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of every landed table: NULLs, distinct values, range and proposed type."""
+    read = prepare(spark).read
+    return profile.profile_columns(spark, {n: read.parquet(f"{root.rstrip('/')}/{n}.parquet") for n in KNOWN_DATASETS})
+
+
+def snapshot_history(spark: SparkSession, root: str, dataset: str = "pbp", target: str | None = None) -> DataFrame:
+    """Write all snapshots of a landed table as versions of rows with validity dates.
+
+    ``target`` is the folder to write (default: a new one). It keeps every landed column,
+    so :func:`snapshots_as_of` can restore any past day from it. For plays, the
+    result shows their keys and EPA.
+    """
+    target = target or f"{run_dir(spark, 'snapshot_history')}/{dataset}"
+    landed = prepare(spark).read.parquet(f"{root.rstrip('/')}/{dataset}.parquet")
+    versions = history.row_versions(landed, [] if dataset in WHOLE_TABLE else ["season"])
+    versions.write.mode("errorifexists").parquet(target)
+    written = spark.read.parquet(target)
+    if dataset != "pbp":
+        return written
+    return written.select("season", "game_id", "play_id", "epa", "copies", "valid_from", "valid_to")
+
+
+def snapshots_as_of(spark: SparkSession, folder: str, day: str) -> DataFrame:
+    """The landed rows that were current on ``day``, from a folder of :func:`snapshot_history`."""
+    return history.restore_snapshots(spark.read.parquet(folder), day)
+
+
 # -- landing and bronze -------------------------------------------------------------
 
 def _landed(spark: SparkSession, root: str, job: str, datasets: list[str]) -> tuple[str, dict]:
