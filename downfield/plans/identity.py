@@ -39,30 +39,37 @@ def link_player_ids(
     Returns pfr_player_id, gsis_id, shared_games and candidates, their number.
     """
     known = advanced.where(F.col("pfr_player_id").isNotNull())
-    names = known.select("pfr_player_id", plain_name("pfr_player_name").alias("name")).distinct()
+    names = known.select("pfr_player_id", plain_name("pfr_player_name").alias("name")).dropna().distinct()
     people = players.select("gsis_id", plain_name("display_name").alias("name")).dropna().distinct()
-    pairs = names.join(people, "name").select("pfr_player_id", "gsis_id").distinct()
-    # Only candidates' appearances count, so all others leave before the shuffle of games.
-    seen = appearances(plays, participation).join(pairs.select("gsis_id").distinct(), "gsis_id", "left_semi")
-    played = known.select("pfr_player_id", "game_id").dropna().distinct()
+    # Namesakes meet within a game: pairing them all would grow with the square of their number.
+    played = known.select("pfr_player_id", "game_id").dropna().distinct().join(names, "pfr_player_id")
+    seen = appearances(plays, participation).distinct().join(people, "gsis_id")
     shared = (
-        pairs.join(played, "pfr_player_id")
-        .join(seen.distinct(), ["gsis_id", "game_id"])
+        played.join(seen, ["game_id", "name"])
+        .select("pfr_player_id", "gsis_id", "game_id").distinct()
         .groupBy("pfr_player_id", "gsis_id")
         .agg(F.count("*").alias("games"))
     )
-    votes = pairs.join(shared, ["pfr_player_id", "gsis_id"], "left").fillna(0, ["games"])
-    chosen = votes.groupBy("pfr_player_id").agg(
-        F.count("*").alias("candidates"),
+    best = shared.groupBy("pfr_player_id").agg(
         # First and last id among those with the most games: the same one unless tied.
         F.max(F.struct("games", "gsis_id")).alias("last"),
         F.min(F.struct((-F.col("games")).alias("games"), "gsis_id")).alias("first"),
     )
+    # Ids with the same names have the same candidates, which are counted once for all of them.
+    named = names.groupBy("pfr_player_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    counted = (
+        named.select("names").distinct().select("names", F.explode("names").alias("name"))
+        .join(people, "name")
+        .groupBy("names")
+        .agg(F.count_distinct("gsis_id").alias("candidates"), F.min("gsis_id").alias("any"))
+    )
+    alone = F.col("last").isNull() & (F.col("candidates") == 1)
     clear = F.col("first.gsis_id") == F.col("last.gsis_id")
-    return known.select("pfr_player_id").distinct().join(chosen, "pfr_player_id", "left").select(
+    ids = known.select("pfr_player_id").distinct().join(named.join(counted, "names"), "pfr_player_id", "left")
+    return ids.join(best, "pfr_player_id", "left").select(
         "pfr_player_id",
-        F.when(clear, F.col("last.gsis_id")).alias("gsis_id"),
-        F.when(clear, F.col("last.games")).alias("shared_games"),
+        F.when(alone, F.col("any")).when(clear, F.col("last.gsis_id")).alias("gsis_id"),
+        F.when(alone, F.lit(0)).when(clear, F.col("last.games")).cast("bigint").alias("shared_games"),
         F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
     )
 

@@ -51,3 +51,21 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     assert len(a) == len(b), (len(a), len(b))
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, diff[:5]
+
+
+def most_joined_rows(df) -> int:
+    """The most rows that any join of ``df``'s executed plan put out."""
+    most, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        rows = node.metrics().get("numOutputRows")
+        if "Join" in kind and rows.isDefined():
+            most = max(most, rows.get().value())
+        children = node.children()
+        waiting += [children.apply(i) for i in range(children.size())]
+    return most

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from downfield.plans import identity, jobs
+from frames import most_joined_rows
 
 
 def tables(spark):
@@ -60,3 +61,18 @@ def test_advanced_totals_count_a_repeated_row_once(spark):
     found = {r.season_type: (r.bad_throws, r.times_pressured, r.broken_tackles, r.drops)
              for r in identity.advanced_by_season(rows, links).collect()}
     assert found == {"REG": (3, None, 2, None), "POST": (1, 4, None, None)}
+
+
+def test_namesakes_are_not_paired_with_each_other(spark):
+    # Made-up players, all of one name and each in a game of their own.
+    several = 300
+    ids = spark.range(several).selectExpr("CAST(id AS string) AS id", "'g' || id AS game_id")
+    advanced = ids.selectExpr("'p' || id AS pfr_player_id", "'Jo Smith' AS pfr_player_name", "game_id")
+    players = ids.selectExpr("id AS gsis_id", "'Jo Smith' AS display_name")
+    plays = ids.selectExpr("game_id", "id AS passer_player_id", "NULL AS rusher_player_id", "NULL AS receiver_player_id")
+    field = spark.createDataFrame([], "game_id string, offense_players string, defense_players string")
+    links = identity.link_player_ids(advanced, players, plays, field)
+    found = links.collect()
+    assert {(r.pfr_player_id[1:], r.shared_games, r.candidates) for r in found} == {(str(i), 1, several) for i in range(several)}
+    assert all(r.gsis_id == r.pfr_player_id[1:] for r in found)
+    assert most_joined_rows(links) <= 2 * several
