@@ -67,15 +67,19 @@ class TableStore:
         rows = int(counted.get.get("rows", 0) or 0)
         return self.spark.read.parquet(path), (name, WHOLE, version, path, now, rows, mark, df.schema.json())
 
-    def write_scopes(self, name: str, df: DataFrame, column: str, marks: dict[str, str]) -> list[tuple]:
+    def write_scopes(
+        self, name: str, df: DataFrame, column: str, marks: dict[str, str], in_place: bool = False
+    ) -> list[tuple]:
         """Write new versions of the scopes that ``marks`` names; return their catalog entries.
 
         ``df`` holds all rows of those scopes, told apart by ``column``. A scope without
         rows gets an entry too, so that its old rows go. A large scope spreads over
-        several tasks and small ones share one, which keeps files few.
+        several tasks and small ones share one, which keeps files few. ``in_place`` spares
+        that shuffle for rows that already lie together by scope, as in a stored table.
         """
         version, now, path = self._new_version(name)
-        rows = df.withColumn(SCOPE, scope_of(column)).hint("rebalance", SCOPE)
+        rows = df.withColumn(SCOPE, scope_of(column))
+        rows = rows if in_place else rows.hint("rebalance", SCOPE)
         rows.write.mode("errorifexists").partitionBy(SCOPE).parquet(path)
         written = self.spark.read.schema(f"{SCOPE} string").parquet(path)
         counts = {row[SCOPE]: row["count"] for row in written.groupBy(SCOPE).count().collect()}

@@ -262,7 +262,7 @@ def read_bronze(spark: SparkSession, table: BronzeTable, positions: bool = False
     ``positions`` adds hidden ``_src_file``/``_src_row`` (bronze file and row
     index), which tell exact copies apart when copies are ranked.
     """
-    prepare(spark)
+    prepare(spark, wide_tables=True)
     schema = stored_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"bronze table {table.name} has no data yet")

@@ -83,3 +83,14 @@ def test_a_scope_without_rows_empties_it(spark):
     assert sorted(r.v for r in store.read("t").collect()) == ["b", "c"]
     store.publish(store.write_scopes("t", rows.limit(0), "season", {"2025": "2", "null": "2"}))
     assert store.read("t").count() == 0
+
+
+def test_rows_that_lie_together_by_season_are_published_where_they_are(spark):
+    store = TableStore(spark, f"{run_dir(spark, 'in_place')}/tables")
+    rows = spark.range(0, 400, 1, 4).select("id", (2000 + F.floor(F.col("id") / 200)).cast("int").alias("season"))
+    entries = store.write_scopes("plays", rows, "season", {"2000": "a", "2001": "b", "2002": "c"}, in_place=True)
+    written = store.open(entries)
+    # Each season keeps the two files of its two input partitions: no row was shuffled.
+    assert len(written.inputFiles()) == 4
+    assert {e[1]: e[5] for e in entries} == {"2000": 200, "2001": 200, "2002": 0}
+    assert sorted(written.collect()) == sorted(rows.collect())
