@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from downfield.operators.snapshots import latest_snapshot
 from downfield.plans import ingest, jobs
 from downfield.plans.refresh import REFRESH_DATASETS, full_refresh, refresh_from_landing
 from downfield.session import run_dir
@@ -73,6 +74,45 @@ def test_a_new_snapshot_of_one_season_rewrites_only_that_season(spark, small):
         assert ours.select(exact).exceptAll(theirs.select(exact)).isEmpty(), name
 
 
+def test_new_colours_and_idle_players_leave_player_tables_alone(spark, small):
+    raw = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in REFRESH_DATASETS}
+    raw = {n: latest_snapshot(rows, []) if n in ("players", "teams") else rows.where("season > 2024") for n, rows in raw.items()}
+    work = run_dir(spark, "display")
+    landing, store = f"{work}/landing", TableStore(spark, f"{work}/tables")
+    for name in REFRESH_DATASETS:
+        land_history(raw[name], landing, name)
+    refresh_from_landing(spark, landing, work)
+
+    def versions(name):
+        return {e.scope: e.version for e in store.published()[name]}
+
+    games = store.read("agg_player_game").where("player_name IS NOT NULL")
+    active = games.groupBy("player_id").agg(F.collect_set("season").alias("seasons")).orderBy(F.size("seasons")).first()
+    before = {name: versions(name) for name in ("agg_player_game", "agg_player_season", "agg_team_game")}
+    # Made up for the test: all teams change colour, and a player without plays joins.
+    day = F.lit("2027-02-01").cast("date")
+    players = raw["players"].withColumn("ingest_date", day)
+    idle = players.where("gsis_id IS NOT NULL").limit(1).withColumn("gsis_id", F.lit("idle"))
+    land_history(raw["teams"].withColumns({"team_color": F.lit("#123456"), "ingest_date": day}), landing, "teams")
+    land_history(players.unionByName(idle), landing, "players")
+    refresh_from_landing(spark, landing, work)
+    assert store.read("dim_player").where("player_id = 'idle'").count() == 1
+    assert versions("agg_player_game") == before["agg_player_game"]
+    assert versions("agg_player_season") == before["agg_player_season"]
+    assert not set(versions("agg_team_game").values()) & set(before["agg_team_game"].values())
+
+    # A new name of a player with plays reaches the seasons of those plays, and no others.
+    day = F.lit("2027-02-02").cast("date")
+    name = F.when(F.col("gsis_id") == active.player_id, F.lit("New Name")).otherwise(F.col("display_name"))
+    land_history(players.withColumns({"display_name": name, "ingest_date": day}), landing, "players")
+    refresh_from_landing(spark, landing, work)
+    for table in ("agg_player_game", "agg_player_season"):
+        changed = {scope for scope, version in versions(table).items() if version != before[table][scope]}
+        assert changed >= {str(season) for season in active.seasons} and changed < set(before[table])
+        names = store.read(table).where(F.col("player_id") == active.player_id).select("player_name").distinct()
+        assert [r.player_name for r in names.collect()] == ["New Name"]
+
+
 def test_a_scope_without_rows_empties_it(spark):
     store = TableStore(spark, f"{run_dir(spark, 'scopes')}/tables")
     rows = spark.createDataFrame([(2024, "a"), (2025, "b"), (None, "c")], "season int, v string")
